@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every task; beyond it the join
+# shuffles both sides and adaptive execution splits skewed partitions.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def checked_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``side`` for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    The count runs as its own small job over the side, which is a catalog or an
+    aggregate here, never the large fact table.
+    """
+    rows = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if rows <= max_rows else side
