@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import game_orders as O
 from tallyframe.plans.common import computed_once, output_folder, tables
-from tallyframe.schemas import DEFAULT_TARGET, DEFAULT_TARGET_QUOTED
+from tallyframe.schemas import DEFAULT_TARGET, DEFAULT_TARGET_QUOTED, ORDER_COLUMNS
 from tallyframe.sinks import text as text_sink
 from tallyframe.sources import order_lines
 
@@ -103,3 +103,89 @@ def orders_into_holland_dump(spark: SparkSession, data_dir: str, out_dir: str |
 def orders_into_holland_unquoted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From raw CSV lines with ordinary quoting: orders into Holland per origin, printed as tuples."""
     return _dump(spark, data_dir, False, "orders_into_holland_unquoted", out_dir)
+
+
+# Reference SQL (DuckDB dialect, tables registered under their own names) that
+# states each job's result independently of the code above; tests compare both.
+
+_ORDER_COLS = ", ".join(ORDER_COLUMNS)
+
+
+def _norm(col: str) -> str:
+    return f"lower(trim(regexp_replace(regexp_replace({col}, '^\"', ''), '\"$', ''), ' '))"
+
+
+def _unquote(col: str) -> str:
+    return f"trim(regexp_replace(regexp_replace({col}, '^\"', ''), '\"$', ''), ' ')"
+
+
+FILTERED_ORDERS_SQL = """SELECT * FROM game_orders WHERE target = '"Holland"'"""
+
+GROUPED_ORDERS_SQL = f"""
+SELECT location, target,
+       list({{{", ".join(f"'{c}': {c}" for c in ORDER_COLUMNS)}}}
+            ORDER BY {", ".join(f"{c} ASC NULLS FIRST" for c in ORDER_COLUMNS)}) AS orders,
+       count(*) AS order_rows
+FROM ({FILTERED_ORDERS_SQL}) GROUP BY location, target
+"""
+
+ORDER_COUNTS_SQL = """
+SELECT location, target, count(game_id) AS order_count FROM game_orders GROUP BY location, target
+"""
+
+ORDERS_INTO_TARGET_SQL = """
+SELECT location, '"Holland"' AS target, count(game_id) AS order_count
+FROM game_orders WHERE target = '"Holland"' GROUP BY location
+"""
+
+ORDERS_INTO_TARGET_NORMALIZED_SQL = f"""
+SELECT {_norm("location")} AS location, count(game_id) AS order_count
+FROM game_orders WHERE {_norm("target")} = 'holland' GROUP BY 1
+"""
+
+DISTINCT_GAME_ORDERS_SQL = f"""
+SELECT {_ORDER_COLS}, count(*) AS copies FROM game_orders GROUP BY ALL
+"""
+
+ORDERS_PER_GAME_TURN_SQL = f"""
+WITH n AS (
+  SELECT CASE WHEN regexp_full_match({_unquote("game_id")}, '[0-9]+')
+              THEN TRY_CAST({_unquote("game_id")} AS BIGINT) END AS game_id,
+         CASE WHEN regexp_full_match({_unquote("turn_num")}, '[0-9]+')
+              THEN TRY_CAST({_unquote("turn_num")} AS INTEGER) END AS turn_num,
+         {_unquote("success")} = '1' AS ok, {_unquote("unit_id")} AS unit
+  FROM game_orders)
+SELECT game_id, turn_num, count(*) AS order_count, count(CASE WHEN ok THEN 1 END) AS succeeded,
+       count(DISTINCT unit) AS unit_count
+FROM n WHERE game_id IS NOT NULL AND turn_num IS NOT NULL GROUP BY game_id, turn_num
+"""
+
+TARGET_SPELLING_VARIANTS_SQL = f"""
+WITH s AS (SELECT target, count(*) AS order_rows, {_norm("target")} AS normalized
+           FROM game_orders WHERE target IS NOT NULL GROUP BY target),
+     shared AS (SELECT normalized FROM s WHERE normalized <> '' GROUP BY normalized HAVING count(*) >= 2)
+SELECT normalized, target, order_rows FROM s WHERE normalized IN (SELECT normalized FROM shared)
+"""
+
+_LINE = "regexp_replace(line, '\\r$', '')"
+
+SHORT_ORDER_ROWS_SQL = f"""
+SELECT line_no, CAST(len(string_split({_LINE}, ',')) AS INTEGER) AS field_count, {_LINE} AS line
+FROM order_lines WHERE len(string_split({_LINE}, ',')) <> 9
+"""
+
+QUOTED_ORDER_FIELDS_SQL = f"""
+WITH s AS (SELECT line_no, string_split({_LINE}, ',') AS f FROM order_lines)
+SELECT line_no, {", ".join(f"nullif(f[{i + 1}], '') AS {c}" for i, c in enumerate(ORDER_COLUMNS))} FROM s
+"""
+
+ORDERS_INTO_HOLLAND_DUMP_SQL = f"""
+SELECT location, target, count(game_id) AS order_count
+FROM ({QUOTED_ORDER_FIELDS_SQL}) WHERE target = '"Holland"' GROUP BY location, target
+"""
+
+TUPLE_LINES_SQL = f"""
+SELECT row_number() OVER (ORDER BY location ASC NULLS FIRST) AS line_order,
+       '(' || coalesce(location, '') || ',' || target || ',' || CAST(order_count AS VARCHAR) || ')' AS line
+FROM ({ORDERS_INTO_TARGET_SQL})
+"""

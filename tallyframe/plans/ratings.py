@@ -218,3 +218,111 @@ def write_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     csv_sink.write_csv(_csv_counts(ratings), path, _BY_ID)
     schema = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("ratingcount", T.LongType())])
     return csv_sink.read_csv(spark, path, schema).drop("line_order")
+
+
+# Reference SQL (DuckDB dialect, tables registered under their own names) that
+# states each job's result independently of the code above; tests compare both.
+
+RATING_COUNTS_SQL = """
+SELECT movie_id, count(movie_id) AS rating_count FROM ratings GROUP BY movie_id
+"""
+
+PROJECTED_RATINGS_SQL = "SELECT movie_id, rating FROM ratings"
+
+MOVIE_REPORT_SQL = """
+SELECT movie_id, printf('MovieID: %4d', movie_id) AS key, printf('%4d ratings.', count(*)) AS value
+FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+MOVIE_COUNT_LINES_SQL = """
+SELECT movie_id, count(*) AS rating_count,
+       printf('MovieID: %4d', movie_id) AS key, printf('%4d ratings.', count(*)) AS value
+FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+RATING_SUMS_SQL = """
+SELECT movie_id, CAST(sum(rating) AS BIGINT) AS rating_sum, count(*) AS rating_count
+FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+DISTINCT_RATING_COUNTS_SQL = """
+WITH d AS (SELECT user_id, movie_id, rating, rated_at, count(*) AS c
+           FROM ratings WHERE movie_id IS NOT NULL GROUP BY ALL)
+SELECT movie_id, count(*) AS rating_count, CAST(sum(c) AS BIGINT) AS raw_count FROM d GROUP BY movie_id
+"""
+
+LATEST_RATINGS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY rated_at DESC, rating DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY user_id, movie_id) AS n
+  FROM ratings WHERE movie_id IS NOT NULL)
+SELECT user_id, movie_id, rating, rated_at, n AS rating_rows FROM r WHERE rn = 1
+"""
+
+LATEST_RATING_COUNTS_SQL = f"""
+WITH latest AS ({LATEST_RATINGS_SQL})
+SELECT movie_id, count(*) AS rater_count,
+       CAST(sum(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS BIGINT) AS rating_sum,
+       count(CASE WHEN rating BETWEEN 1 AND 5 THEN 1 END) AS valid_count
+FROM latest GROUP BY movie_id
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT user_id, count(*) AS rating_count, count(DISTINCT movie_id) AS movie_count,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM ratings GROUP BY user_id
+"""
+
+RATINGS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', epoch_ms(rated_at * 1000)) AS DATE) AS month, count(*) AS rating_count,
+       count(DISTINCT movie_id) AS movie_count, count(DISTINCT user_id) AS rater_count
+FROM ratings GROUP BY 1
+"""
+
+RATING_VALUE_CHECKS_SQL = """
+SELECT 'total_rows' AS "check", count(*) AS "rows" FROM ratings
+UNION ALL SELECT 'null_movie', count(*) FROM ratings WHERE movie_id IS NULL
+UNION ALL SELECT 'null_rating', count(*) FROM ratings WHERE rating IS NULL
+UNION ALL SELECT 'out_of_range', count(*) FROM ratings WHERE rating IS NOT NULL AND rating NOT BETWEEN 1 AND 5
+UNION ALL SELECT 'repeated_rows', (SELECT count(*) FROM ratings)
+    - (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings))
+UNION ALL SELECT 'rerated_pairs', count(*) FROM (
+    SELECT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL
+    GROUP BY user_id, movie_id HAVING count(DISTINCT rating) >= 2)
+"""
+
+UNKNOWN_MOVIE_RATINGS_SQL = """
+SELECT movie_id, count(*) AS rating_count, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM ratings r
+WHERE movie_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = r.movie_id)
+GROUP BY movie_id
+"""
+
+UNRATED_MOVIES_SQL = """
+SELECT movie_id, count(*) AS catalog_rows, min(title) AS title
+FROM movies m WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.movie_id = m.movie_id)
+GROUP BY movie_id
+"""
+
+TOP_MOVIES_SQL = """
+WITH c AS (SELECT movie_id, count(*) AS n FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id),
+     t AS (SELECT movie_id, min(title) AS title FROM movies GROUP BY movie_id),
+     r AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, movie_id) AS INTEGER) AS rank, movie_id, n FROM c)
+SELECT rank, r.movie_id, n AS rating_count, t.title FROM r LEFT JOIN t USING (movie_id) WHERE rank <= 19
+"""
+
+RATINGS_WITH_MOVIES_SQL = f"""
+SELECT r.user_id, r.movie_id, r.rating, r.rated_at, m.title, {", ".join("m." + c for c in FLAG_COLUMNS)}
+FROM ratings r LEFT JOIN movies m ON r.movie_id = m.movie_id
+"""
+
+CSV_COUNTS_SQL = """
+SELECT movie_id, count(movie_id) AS ratingcount FROM ratings GROUP BY movie_id
+"""
+
+MOVIE_REPORT_TEXT_SQL = """
+SELECT row_number() OVER (ORDER BY movie_id) AS line_order,
+       '"' || printf('MovieID: %4d', movie_id) || '"' || chr(9) || '"' || printf('%4d ratings.', count(*)) || '"' AS line
+FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
