@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGITS = r"^[0-9]+\z"
@@ -42,3 +42,14 @@ def field(fields: Column, position: int) -> Column:
 
 def empty_as_null(text: Column) -> Column:
     return F.when(text != "", text)
+
+
+def parse_once(df: DataFrame) -> DataFrame:
+    """Pass the rows through a one-row generator so parsed columns are computed once.
+
+    The optimizer pushes a filter below the projections that compute its
+    columns and copies their expressions into the condition; with string
+    splitting and regular expressions that means parsing each line several
+    times. A filter on a generator's output stays above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

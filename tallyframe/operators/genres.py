@@ -243,29 +243,33 @@ def genre_totals_from_records(records: DataFrame) -> DataFrame:
     ``records`` are tagged lines (``record_type``, ``movie_id``, ``fields``).
     Rating lines contribute one rating to their movie; each catalog line
     contributes its genres, one per flag whose text is exactly ``1``, so a
-    catalog line listed twice counts twice. Both kinds are reduced to counts
-    per (movie, genre) in the same aggregate - a rating carries a null genre -
-    and each movie then multiplies its rating count into its genre counts.
-    Genres of catalogued movies without ratings appear with 0; ratings of
-    uncatalogued movies add nothing.
+    catalog line listed twice counts twice. One aggregate per movie counts its
+    ratings and, per genre, its catalog entries holding that genre (combined
+    map-side, so a popular movie costs one row per task); a final aggregate
+    multiplies and sums per genre. Genres held only by unrated movies appear
+    with 0; ratings of uncatalogued movies add nothing.
     """
-    positions = F.sequence(F.lit(0), F.lit(len(FLAG_COLUMNS) - 1))
-    flagged = F.filter(positions, lambda i: F.get(F.col("fields"), i + 5) == "1")
-    keyed = records.where(F.col("record_type").isin("rating", "metadata")).select(
-        "movie_id",
-        F.when(F.col("record_type") == "metadata", flagged).otherwise(F.array(F.lit(None).cast("int"))).alias("_g"),
-    )
-    per_movie_genre = (
-        keyed.select("movie_id", F.explode("_g").alias("genre_id"))
-        .groupBy("movie_id", "genre_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    per_movie = per_movie_genre.groupBy("movie_id").agg(
-        F.coalesce(F.sum(F.when(F.col("genre_id").isNull(), F.col("_n"))), F.lit(0)).alias("_ratings"),
-        F.collect_list(F.when(F.col("genre_id").isNotNull(), F.struct("genre_id", "_n"))).alias("_entries"),
+    is_rating = F.col("record_type") == "rating"
+    is_entry = F.col("record_type") == "metadata"
+    # Invalid lines fall in the null movie group and count nowhere; filtering them
+    # out first would make the optimizer repeat the line parsing inside the filter.
+    per_movie = records.groupBy("movie_id").agg(
+        F.count(F.when(is_rating, F.lit(1))).alias("_ratings"),
+        *[
+            F.count(F.when(is_entry & (F.get(F.col("fields"), 5 + i) == "1"), F.lit(1))).alias(f"_e{i}")
+            for i in range(len(FLAG_COLUMNS))
+        ],
     )
+    totals = per_movie.agg(*[
+        F.struct(
+            F.lit(i).alias("genre_id"),
+            F.sum(F.col(f"_e{i}") * F.col("_ratings")).cast("bigint").alias("rating_count"),
+            F.sum(f"_e{i}").alias("entries"),
+        ).alias(f"_t{i}")
+        for i in range(len(FLAG_COLUMNS))
+    ])
     return (
-        per_movie.select("_ratings", F.explode("_entries").alias("_e"))
-        .groupBy(F.col("_e.genre_id").cast("int").alias("genre_id"))
-        .agg(F.sum(F.col("_e._n") * F.col("_ratings")).cast("bigint").alias("rating_count"))
+        totals.select(F.inline(F.array(*[F.col(f"_t{i}") for i in range(len(FLAG_COLUMNS))])))
+        .where(F.col("entries") > 0)
+        .select("genre_id", "rating_count")
     )
