@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from tallyframe.session import build_session  # noqa: E402
+from tallyframe.session import build_session
 
 TABLES = ["ratings", "movies", "genres", "game_orders", "rating_lines", "order_lines"]
 

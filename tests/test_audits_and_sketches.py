@@ -15,6 +15,7 @@ from tallyframe.operators import ratings as R
 
 
 def test_late_ratings_match_a_running_maximum(spark, scratch_dir):
+    # Made-up rating times, mostly rising, with some rows arriving late.
     rnd = random.Random(5)
     times, t = [], 1_000_000
     for _ in range(5000):

@@ -12,6 +12,8 @@ from tallyframe.operators import game_orders as O
 from tallyframe.operators import genres as G
 from tallyframe.sources import order_lines, rating_lines
 
+# Made-up order lines: quoted and unquoted values, a missing game id and location,
+# a short row, a quoted comma, a carriage return and an extra field.
 ORDER_CSV = [
     '"1","1","MOVE","Belgium","Holland","","1","","1"',
     '"1","2","MOVE","Belgium","Holland","","0","","2"',
