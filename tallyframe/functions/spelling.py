@@ -11,6 +11,11 @@ def strip_quotes(value: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(value, '^"', ""), '"$', "")
 
 
+def strip_quote_pair(value: Column) -> Column:
+    """Remove a double quote at both ends, only when the value is quoted at both ends."""
+    return F.regexp_replace(value, '^"(.*)"$', "$1")
+
+
 def trim_spaces(value: Column) -> Column:
     return F.btrim(value, F.lit(" "))
 
@@ -20,6 +25,11 @@ def unquoted(value: Column) -> Column:
     return trim_spaces(strip_quotes(value))
 
 
+def unquoted_pair(value: Column) -> Column:
+    """One surrounding pair of quotes removed, then surrounding spaces trimmed."""
+    return trim_spaces(strip_quote_pair(value))
+
+
 def normalized(value: Column) -> Column:
     """Quotes removed, spaces trimmed, lower case: the spelling-insensitive form."""
     return F.lower(unquoted(value))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.spelling import normalized, normalized_literal, unquoted
+from tallyframe.functions.spelling import normalized, normalized_literal, unquoted_pair
 from tallyframe.functions.text import is_decimal
 from tallyframe.schemas import DEFAULT_TARGET, DEFAULT_TARGET_QUOTED, ORDER_COLUMNS
 
@@ -86,16 +86,16 @@ def distinct_game_orders(orders: DataFrame) -> DataFrame:
 def orders_per_game_turn(orders: DataFrame) -> DataFrame:
     """Orders, successes and distinct units per (game, turn) on normalised values.
 
-    Rows whose game id or turn is not a decimal integer after stripping quotes
-    and spaces are left out.
+    Each value loses one surrounding pair of quotes and its surrounding spaces.
+    Rows whose game id or turn is then not a decimal integer are left out.
     """
-    game = unquoted(F.col("game_id"))
-    turn = unquoted(F.col("turn_num"))
+    game = unquoted_pair(F.col("game_id"))
+    turn = unquoted_pair(F.col("turn_num"))
     staged = orders.select(
         F.when(is_decimal(game), game.try_cast("bigint")).alias("game_id"),
         F.when(is_decimal(turn), turn.try_cast("int")).alias("turn_num"),
-        (unquoted(F.col("success")) == "1").alias("_ok"),
-        unquoted(F.col("unit_id")).alias("_unit"),
+        (unquoted_pair(F.col("success")) == "1").alias("_ok"),
+        unquoted_pair(F.col("unit_id")).alias("_unit"),
     ).where(F.col("game_id").isNotNull() & F.col("turn_num").isNotNull())
     return staged.groupBy("game_id", "turn_num").agg(
         F.count(F.lit(1)).alias("order_count"),

@@ -116,7 +116,7 @@ def _norm(col: str) -> str:
 
 
 def _unquote(col: str) -> str:
-    return f"trim(regexp_replace(regexp_replace({col}, '^\"', ''), '\"$', ''), ' ')"
+    return f"trim(regexp_replace({col}, '^\"(.*)\"$', '\\1'), ' ')"
 
 
 FILTERED_ORDERS_SQL = """SELECT * FROM game_orders WHERE target = '"Holland"'"""
