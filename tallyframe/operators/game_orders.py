@@ -121,3 +121,50 @@ def target_spelling_variants(orders: DataFrame) -> DataFrame:
         F.col("_spellings") >= 2
     )
     return spellings.join(shared, "normalized", "left_semi").select("normalized", "target", "order_rows")
+
+
+def order_outcomes_by_type(orders: DataFrame) -> DataFrame:
+    """Per order type (quotes and spaces stripped, upper case): orders, successes,
+    failures, distinct failure reasons and the most frequent one (ties: least text).
+
+    Orders are first counted per (type, reason), so the second grouping sees one
+    row per distinct reason of a type.
+    """
+    staged = orders.select(
+        F.upper(unquoted_pair(F.col("unit_order"))).alias("order_type"),
+        (unquoted_pair(F.col("success")) == "1").alias("_ok"),
+        F.when(unquoted_pair(F.col("success")) != "1", unquoted_pair(F.col("reason"))).alias("_reason"),
+    )
+    per_reason = staged.groupBy("order_type", "_reason").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_ok"), F.lit(1))).alias("_ok_n")
+    )
+    failed_reason = F.when(F.col("_reason").isNotNull() & (F.col("_reason") != ""), F.col("_reason"))
+    return per_reason.groupBy("order_type").agg(
+        F.sum("_n").cast("bigint").alias("order_count"),
+        F.sum("_ok_n").cast("bigint").alias("succeeded"),
+        (F.sum("_n") - F.sum("_ok_n")).cast("bigint").alias("failed"),
+        F.count(failed_reason).alias("failure_reasons"),
+        F.min(F.when(failed_reason.isNotNull(), F.struct((-F.col("_n")).alias("n"), failed_reason.alias("r"))))
+        ["r"].alias("top_failure_reason"),
+    )
+
+
+def orders_into_target_by_turn(orders: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Orders into a province (spellings normalised) per turn, with how many succeeded.
+
+    Rows whose turn is not a decimal integer after stripping quotes and spaces
+    are left out. Ordered by turn.
+    """
+    turn = unquoted_pair(F.col("turn_num"))
+    wanted = normalized_literal(target)
+    return (
+        orders.where(normalized(F.col("target")) == F.lit(wanted))
+        .select(
+            F.when(is_decimal(turn), turn.try_cast("int")).alias("turn_num"),
+            (unquoted_pair(F.col("success")) == "1").alias("_ok"),
+        )
+        .where(F.col("turn_num").isNotNull())
+        .groupBy("turn_num")
+        .agg(F.count(F.lit(1)).alias("order_count"), F.count(F.when(F.col("_ok"), F.lit(1))).alias("succeeded"))
+        .orderBy("turn_num")
+    )

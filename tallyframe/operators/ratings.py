@@ -258,3 +258,17 @@ def top_movies_by_rating_count(ratings: DataFrame, movies: DataFrame, k: int = 1
         .select("rank", "movie_id", "rating_count", "title")
         .orderBy("rank")
     )
+
+
+def rating_value_histogram(ratings: DataFrame) -> DataFrame:
+    """Per movie, how many ratings carry each value 1 to 5, and how many are unusable (null or out of range)."""
+    value = F.col("rating")
+    return (
+        ratings.where(F.col("movie_id").isNotNull())
+        .groupBy("movie_id")
+        .agg(
+            *[F.count(F.when(value == v, F.lit(1))).alias(f"rated_{v}") for v in range(1, 6)],
+            F.count(F.when(value.isNull() | ~value.between(1, 5), F.lit(1))).alias("unusable"),
+            F.count(F.lit(1)).alias("rating_count"),
+        )
+    )

@@ -60,6 +60,18 @@ def target_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.target_spelling_variants(orders)
 
 
+def order_outcomes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success, failure and the most frequent failure reason per order type."""
+    (orders,) = tables(spark, data_dir, "game_orders")
+    return O.order_outcomes_by_type(orders)
+
+
+def orders_into_target_by_turn(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Orders into a province per turn, spellings normalised."""
+    (orders,) = tables(spark, data_dir, "game_orders")
+    return O.orders_into_target_by_turn(orders, target)
+
+
 def short_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV lines whose field count is not nine."""
     (lines,) = tables(spark, data_dir, "order_lines")
@@ -189,3 +201,28 @@ SELECT row_number() OVER (ORDER BY location ASC NULLS FIRST) AS line_order,
        '(' || coalesce(location, '') || ',' || target || ',' || CAST(order_count AS VARCHAR) || ')' AS line
 FROM ({ORDERS_INTO_TARGET_SQL})
 """
+
+ORDER_OUTCOMES_BY_TYPE_SQL = f"""
+WITH s AS (SELECT upper({_unquote("unit_order")}) AS order_type, {_unquote("success")} = '1' AS ok,
+                  CASE WHEN {_unquote("success")} <> '1' THEN {_unquote("reason")} END AS reason
+           FROM game_orders),
+     r AS (SELECT order_type, reason, count(*) AS n FROM s WHERE reason IS NOT NULL AND reason <> ''
+           GROUP BY ALL),
+     top AS (SELECT order_type, reason FROM (
+               SELECT *, row_number() OVER (PARTITION BY order_type ORDER BY n DESC, reason) AS rn FROM r)
+             WHERE rn = 1)
+SELECT s.order_type, count(*) AS order_count, count(CASE WHEN ok THEN 1 END) AS succeeded,
+       count(*) - count(CASE WHEN ok THEN 1 END) AS failed,
+       count(DISTINCT CASE WHEN s.reason <> '' THEN s.reason END) AS failure_reasons,
+       any_value(top.reason) AS top_failure_reason
+FROM s LEFT JOIN top ON s.order_type IS NOT DISTINCT FROM top.order_type
+GROUP BY s.order_type
+"""
+
+ORDERS_INTO_TARGET_BY_TURN_SQL = f"""
+SELECT TRY_CAST({_unquote("turn_num")} AS INTEGER) AS turn_num, count(*) AS order_count,
+       count(CASE WHEN {_unquote("success")} = '1' THEN 1 END) AS succeeded
+FROM game_orders
+WHERE {_norm("target")} = 'holland' AND regexp_full_match({_unquote("turn_num")}, '[0-9]+')
+GROUP BY 1
+"""

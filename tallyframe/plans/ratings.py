@@ -131,6 +131,12 @@ def ratings_with_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rating_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, the number of ratings of each value 1 to 5 and of unusable values."""
+    (ratings,) = tables(spark, data_dir, "ratings")
+    return R.rating_value_histogram(ratings)
+
+
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per movie with the exact row count."""
     (ratings,) = tables(spark, data_dir, "ratings")
@@ -326,3 +332,13 @@ SELECT row_number() OVER (ORDER BY movie_id) AS line_order,
        '"' || printf('MovieID: %4d', movie_id) || '"' || chr(9) || '"' || printf('%4d ratings.', count(*)) || '"' AS line
 FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
 """
+
+RATING_VALUE_HISTOGRAM_SQL = """
+SELECT movie_id,
+       count(CASE WHEN rating = 1 THEN 1 END) AS rated_1, count(CASE WHEN rating = 2 THEN 1 END) AS rated_2,
+       count(CASE WHEN rating = 3 THEN 1 END) AS rated_3, count(CASE WHEN rating = 4 THEN 1 END) AS rated_4,
+       count(CASE WHEN rating = 5 THEN 1 END) AS rated_5,
+       count(CASE WHEN rating IS NULL OR rating NOT BETWEEN 1 AND 5 THEN 1 END) AS unusable,
+       count(*) AS rating_count
+FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
