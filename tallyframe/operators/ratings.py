@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formatting import movie_key, movie_value
+from tallyframe.operators.joins import checked_broadcast
+from tallyframe.schemas import FLAG_COLUMNS
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -272,3 +274,18 @@ def rating_value_histogram(ratings: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rating_count"),
         )
     )
+
+
+def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every rating with the title and flags of each catalog row of its movie.
+
+    A rating of an unknown or null movie keeps one row with null catalog
+    columns; a catalog row listed twice gives two rows. The catalog side is
+    broadcast when a count shows it is small enough; otherwise both sides
+    shuffle on the movie id and adaptive execution splits the partitions of
+    very popular movies.
+    """
+    catalog = movies.select("movie_id", "title", *FLAG_COLUMNS)
+    return ratings.join(checked_broadcast(catalog), "movie_id", "left").select(
+        "user_id", "movie_id", "rating", "rated_at", "title", *FLAG_COLUMNS
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.operators import approx, arrival, model, ratings as R
-from tallyframe.operators.joins import checked_broadcast
 from tallyframe.plans.common import computed_once, output_folder, tables
 from tallyframe.schemas import FLAG_COLUMNS
 from tallyframe.sinks import csv as csv_sink
@@ -118,17 +117,9 @@ def top_movies_by_rating_count(spark: SparkSession, data_dir: str, k: int = 19)
 
 
 def ratings_with_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with its catalog title and flags; unknown movies keep null catalog columns.
-
-    The catalog side is broadcast when a count shows it is small enough;
-    otherwise both sides shuffle on the movie id and adaptive execution splits
-    the partitions of very popular movies.
-    """
+    """Every rating with its catalog title and flags; unknown movies keep null catalog columns."""
     ratings, movies = tables(spark, data_dir, "ratings", "movies")
-    catalog = movies.select("movie_id", "title", *FLAG_COLUMNS)
-    return ratings.join(checked_broadcast(catalog), "movie_id", "left").select(
-        "user_id", "movie_id", "rating", "rated_at", "title", *FLAG_COLUMNS
-    )
+    return R.ratings_with_movies(ratings, movies)
 
 
 def rating_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,18 @@ def test_order_csv_files_read_like_stored_lines(spark, odd, scratch_dir):
         from_files = order_lines.read_game_orders_csv(spark, f"{scratch_dir}/orders", keep_quotes=keep_quotes)
         by_table = order_lines.read_game_orders(stored, keep_quotes=keep_quotes).drop("line_no")
         assert spark_rows(from_files)[1] == spark_rows(by_table)[1]
+
+
+def test_path_readers(spark, scratch_dir):
+    # Made-up rating and catalog files.
+    ratings = spark.createDataFrame([("1\t2\t3\t4",), ("5\t0006\t1\t8",)], "value string")
+    ratings.coalesce(1).write.text(f"{scratch_dir}/r")
+    assert [(r.user_id, r.movie_id) for r in rating_lines.read_ratings_files(spark, f"{scratch_dir}/r").collect()] == [
+        (1, 2), (5, 6)]
+    flags = "|".join(["0"] * 18 + ["1"])
+    catalog = spark.createDataFrame([(f"7|Tierra|x||u|{flags}",)], "value string")
+    catalog.coalesce(1).write.text(f"{scratch_dir}/c")
+    movie = rating_lines.read_movies_files(spark, f"{scratch_dir}/c").first()
+    assert (movie.movie_id, movie.title, movie.g_western) == (7, "Tierra", 1)
+    mixed = rating_lines.read_mixed_files(spark, [f"{scratch_dir}/r", f"{scratch_dir}/c"]).collect()
+    assert sorted(r.record_type for r in mixed) == ["metadata", "rating", "rating"]
