@@ -83,11 +83,16 @@ def movie_genre_rating_counts(ratings: DataFrame, movies: DataFrame) -> DataFram
 
 
 def genre_rating_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings per genre, a rating counting once for each genre (and catalog copy) of its movie."""
+    """Ratings per genre, a rating counting once for each genre (and catalog copy) of its movie.
+
+    Each (movie, genre) pair row, repeats included, meets its movie's rating
+    count; one aggregate per genre sums them.
+    """
     return (
-        movie_genre_rating_counts(ratings, movies)
+        movie_genre_pairs(movies)
+        .join(known_movie_counts(ratings), "movie_id", "left")
         .groupBy("genre_id")
-        .agg(F.sum(F.col("pair_count") * F.col("rating_count")).cast("bigint").alias("rating_count"))
+        .agg(F.sum(F.coalesce(F.col("rating_count"), F.lit(0))).cast("bigint").alias("rating_count"))
     )
 
 
