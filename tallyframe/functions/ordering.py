@@ -3,8 +3,9 @@
 Each file split is read by one task, front to back, so within a split the value
 of ``monotonically_increasing_id`` grows with the line position. Numbering a
 split therefore needs only the number of rows in the splits before it, which a
-small aggregate over (file, split start) gives. The aggregate has one row per
-split, which bounds the broadcast side.
+small aggregate over (file, split start) gives. That aggregate has one row per
+split; it is checkpointed (so the data is scanned once for it) and broadcast
+only when a count shows it small enough, else joined by shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import checked_broadcast
+
 _BLOCK_COLS = ["_file", "_block"]
 
 
@@ -31,8 +34,9 @@ def with_read_order(df: DataFrame, name: str = "line_order") -> DataFrame:
     )
     before = Window.orderBy(*_BLOCK_COLS).rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    offsets = offsets.drop("_rows").checkpoint()
     return (
-        tagged.join(F.broadcast(offsets.drop("_rows")), _BLOCK_COLS)
+        tagged.join(checked_broadcast(offsets), _BLOCK_COLS)
         .withColumn(name, F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1)
         .drop("_file", "_block", "_pos", "_first", "_offset")
     )

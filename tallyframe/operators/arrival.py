@@ -7,7 +7,8 @@ lateness is that greatest earlier time minus its own.
 Each file split is read by one task, so the running maximum is computed per
 split (rows of a split sorted by position inside one task) and combined with
 the maximum of all earlier splits, which a small aggregate with one row per
-split provides. No step orders the whole table in one task.
+split provides (checkpointed, and broadcast only behind a size check). No step
+orders the whole table in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import checked_broadcast
+
 _SPLIT = ["_file", "_block"]
 
 
@@ -40,11 +43,11 @@ def late_ratings(ratings_scan: DataFrame) -> DataFrame:
         *_SPLIT, "_split_first",
         F.max("_split_max").over(earlier).alias("_before_max"),
         F.coalesce(F.sum("_split_rows").over(earlier), F.lit(0)).alias("_before_rows"),
-    )
+    ).checkpoint()
     in_split = Window.partitionBy(*_SPLIT).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("_run_max", F.max("rated_at").over(in_split))
-        .join(F.broadcast(offsets), _SPLIT)
+        .join(checked_broadcast(offsets), _SPLIT)
         .withColumn("latest_before", F.greatest("_run_max", "_before_max"))
         .where(F.col("latest_before") > F.col("rated_at"))
         .select(
