@@ -17,7 +17,7 @@ from tallyframe.operators.ratings import known_movie_counts
 from tallyframe.schemas import ACTION_GENRE_ID, FLAG_COLUMNS, GENRE_NAMES, WIDE_COUNT_COLUMNS
 
 
-def flags(df: DataFrame | None = None, skip: tuple[int, ...] = ()) -> Column:
+def flags(skip: tuple[int, ...] = ()) -> Column:
     """The 19 flag columns as one array, in genre-id order (optionally with some left out)."""
     return F.array(*[F.col(c) for i, c in enumerate(FLAG_COLUMNS) if i not in skip])
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,7 +106,6 @@ def test_ordinary_quoting_matches_a_brute_force_parse(spark, odd):
         if list(row)[1:] != want:
             mismatches.append((text, list(row)[1:], want))
     assert not mismatches, mismatches[:3]
-    assert csv.reader(io.StringIO('"a,b",c')).__next__() == ["a,b", "c"]
 
 
 # Made-up raw lines covering every tagging rule; catalog titles are Latin-1 bytes.
