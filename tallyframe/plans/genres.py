@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import approx, genres as G
+from tallyframe.plans import sql_forms
 from tallyframe.plans.common import computed_once, output_folder, tables
 from tallyframe.schemas import FLAG_COLUMNS, WIDE_COUNT_COLUMNS
 from tallyframe.sinks import csv as csv_sink
@@ -97,7 +98,10 @@ def approx_genre_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_wide_csv(spark: SparkSession, data_dir: str, genres: int, job: str, out_dir: str | None) -> DataFrame:
     ratings, movies = tables(spark, data_dir, "ratings", "movies")
-    result = computed_once(G.genre_totals_wide(ratings, movies, genres))
+    wide = sql_forms.run_registered(
+        spark, {"ratings": ratings, "movies": movies}, sql_forms.wide_genre_totals_spark_sql(genres)
+    )
+    result = computed_once(wide)
     csv_sink.write_csv(result, output_folder(spark, job, out_dir), [("has_genre", F.desc)],
                        columns=G.wide_count_columns(genres))
     return result

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.operators import approx, arrival, model, ratings as R
+from tallyframe.plans import sql_forms
 from tallyframe.plans.common import computed_once, output_folder, tables
 from tallyframe.schemas import FLAG_COLUMNS
 from tallyframe.sinks import csv as csv_sink
@@ -185,7 +186,7 @@ def write_key_value_text(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _csv_counts(ratings: DataFrame) -> DataFrame:
-    return R.rating_counts(ratings).withColumnRenamed("rating_count", "ratingcount")
+    return sql_forms.run_registered(ratings.sparkSession, {"ratings": ratings}, sql_forms.PER_MOVIE_COUNTS_SPARK_SQL)
 
 
 _BY_ID = [("movie_id", F.asc_nulls_first)]
