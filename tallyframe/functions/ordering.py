@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import checked_broadcast
+from tallyframe.session import checkpointed
 
 _BLOCK_COLS = ["_file", "_block"]
 
@@ -34,7 +35,7 @@ def with_read_order(df: DataFrame, name: str = "line_order") -> DataFrame:
     )
     before = Window.orderBy(*_BLOCK_COLS).rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    offsets = offsets.drop("_rows").checkpoint()
+    offsets = checkpointed(offsets.drop("_rows"))
     return (
         tagged.join(checked_broadcast(offsets), _BLOCK_COLS)
         .withColumn(name, F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import checked_broadcast
+from tallyframe.session import checkpointed
 
 _SPLIT = ["_file", "_block"]
 
@@ -39,11 +40,11 @@ def late_ratings(ratings_scan: DataFrame) -> DataFrame:
         F.min("_row").alias("_split_first"),
     )
     earlier = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
+    offsets = checkpointed(splits.select(
         *_SPLIT, "_split_first",
         F.max("_split_max").over(earlier).alias("_before_max"),
         F.coalesce(F.sum("_split_rows").over(earlier), F.lit(0)).alias("_before_rows"),
-    ).checkpoint()
+    ))
     in_split = Window.partitionBy(*_SPLIT).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("_run_max", F.max("rated_at").over(in_split))

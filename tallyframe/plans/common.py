@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.session import shared_folder
+from tallyframe.session import checkpointed, shared_folder
 from tallyframe.sources.tables import load_table
 
 
@@ -20,4 +20,4 @@ def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
 def computed_once(df: DataFrame) -> DataFrame:
     """Materialise a result in the shared checkpoint folder so that writing it and
     returning it do not compute it twice; partitioning and row order are kept."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)

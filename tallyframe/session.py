@@ -75,3 +75,14 @@ def source_tag(path: str) -> str:
     """Short stable tag of an input location, so state of different inputs never mixes."""
     location = path if "://" in path else os.path.abspath(path)
     return hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
+
+
+def checkpointed(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    This cuts the lineage (a lost executor recomputes nothing before this point)
+    and lets later steps read one consistent copy. Partitioning and row order
+    of the result are kept.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
