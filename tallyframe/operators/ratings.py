@@ -289,3 +289,38 @@ def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return ratings.join(checked_broadcast(catalog), "movie_id", "left").select(
         "user_id", "movie_id", "rating", "rated_at", "title", *FLAG_COLUMNS
     )
+
+
+def rating_averages_per_movie(ratings: DataFrame, min_count: int = 1) -> DataFrame:
+    """Mean of the valid ratings (1 to 5) per movie next to their count, for movies
+    with at least ``min_count`` valid ratings; best first, ties by count then id."""
+    valid = ratings.where(F.col("movie_id").isNotNull() & F.col("rating").between(1, 5))
+    return (
+        valid.groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("valid_count"), F.avg("rating").alias("rating_avg"))
+        .where(F.col("valid_count") >= min_count)
+        .orderBy(F.desc("rating_avg"), F.desc("valid_count"), F.asc("movie_id"))
+    )
+
+
+def release_year(release_date):
+    """Year of a catalog date written dd-Mon-yyyy; null when the text has another shape."""
+    return F.when(release_date.rlike(r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z"),
+                  F.substring(release_date, 8, 4).cast("int"))
+
+
+def ratings_per_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings and rated movies per release year of the catalog movie (null year: date unknown).
+
+    Ratings are counted per movie first; each catalog movie id takes its earliest
+    stated year, so a repeated catalog row does not count its ratings twice.
+    Ratings of movies missing from the catalog are left out.
+    """
+    years = movies.groupBy("movie_id").agg(F.min(release_year(F.col("release_date"))).alias("release_year"))
+    return (
+        known_movie_counts(ratings)
+        .join(checked_broadcast(years), "movie_id")
+        .groupBy("release_year")
+        .agg(F.sum("rating_count").cast("bigint").alias("rating_count"), F.count(F.lit(1)).alias("movie_count"))
+        .orderBy(F.asc_nulls_first("release_year"))
+    )

@@ -129,6 +129,18 @@ def rating_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_value_histogram(ratings)
 
 
+def rating_averages_per_movie(spark: SparkSession, data_dir: str, min_count: int = 1) -> DataFrame:
+    """Mean valid rating per movie with its count, best first."""
+    (ratings,) = tables(spark, data_dir, "ratings")
+    return R.rating_averages_per_movie(ratings, min_count)
+
+
+def ratings_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and rated movies per catalog release year."""
+    ratings, movies = tables(spark, data_dir, "ratings", "movies")
+    return R.ratings_per_release_year(ratings, movies)
+
+
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per movie with the exact row count."""
     (ratings,) = tables(spark, data_dir, "ratings")
@@ -334,3 +346,18 @@ SELECT movie_id,
        count(*) AS rating_count
 FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
 """
+
+RATING_AVERAGES_SQL = """
+SELECT movie_id, count(*) AS valid_count, avg(rating) AS rating_avg
+FROM ratings WHERE movie_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY movie_id
+"""
+
+RATINGS_PER_RELEASE_YEAR_SQL = """
+WITH y AS (SELECT movie_id,
+                  min(CASE WHEN regexp_full_match(release_date, '[0-9]{2}-[A-Za-z]{3}-[0-9]{4}')
+                           THEN CAST(substr(release_date, 8, 4) AS INTEGER) END) AS release_year
+           FROM movies GROUP BY movie_id),
+     c AS (SELECT movie_id, count(*) AS n FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id)
+SELECT release_year, CAST(sum(n) AS BIGINT) AS rating_count, count(*) AS movie_count
+FROM c JOIN y USING (movie_id) GROUP BY release_year
+"""
