@@ -197,7 +197,7 @@ def genre_rater_counts(ratings: DataFrame, movies: DataFrame, genres: DataFrame)
     totals = genre_rating_totals(ratings, movies)
     return (
         totals.join(reached, "genre_id", "left")
-        .join(F.broadcast(genres.select("genre_id", "name")), "genre_id", "left")
+        .join(checked_broadcast(genres.select("genre_id", "name")), "genre_id", "left")
         .select(
             "genre_id", "name",
             F.coalesce(F.col("rater_count"), F.lit(0)).cast("bigint").alias("rater_count"),
