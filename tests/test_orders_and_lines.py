@@ -180,3 +180,23 @@ def test_lenient_readers_split_every_line(spark):
     movies = rating_lines.split_movies(raw_table(spark)).collect()
     kept = [m for m in movies if m.outcome == "parsed"]
     assert len(kept) == 2 and kept[0].video_release_date is None and kept[0].title == "Café Noir (1990)"
+
+
+def test_unquoted_holland_counts_match_a_brute_force_count(spark, odd):
+    from collections import Counter
+
+    from tallyframe.plans import orders as order_jobs
+
+    lines = spark.read.parquet(f"{odd}/order_lines.parquet").collect()
+    expected = Counter()
+    for row in lines:
+        text = row.line[:-1] if row.line.endswith("\r") else row.line
+        fields = brute_force_csv(text)
+        if fields[4] == "Holland":
+            expected[fields[3]] += 0 if fields[0] is None else 1
+            expected.setdefault(fields[3], 0)
+    got = order_jobs.orders_into_holland_unquoted(spark, odd).collect()
+    assert {r.location: r.order_count for r in got} == dict(expected)
+    assert all(r.target == "Holland" for r in got)
+    locations = [r.location for r in got]
+    assert locations == [None] * (None in expected) + sorted(k for k in expected if k is not None)
