@@ -20,13 +20,13 @@ _BLOCK_COLS = ["_file", "_block"]
 
 
 def with_read_order(df: DataFrame, name: str = "line_order") -> DataFrame:
-    """Add a 1-based number giving each row's position in (file name, offset) order.
+    """Add a 1-based number giving each row's position in (file path, offset) order.
 
     ``df`` must come straight from a file scan (text or Parquet) so that the
     hidden ``_metadata`` column is available and no shuffle sits in between.
     """
     tagged = (
-        df.withColumn("_file", F.col("_metadata.file_name"))
+        df.withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_block", F.col("_metadata.file_block_start"))
         .withColumn("_pos", F.monotonically_increasing_id())
     )

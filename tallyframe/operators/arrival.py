@@ -1,6 +1,6 @@
 """Ratings that arrived after a rating with a later time.
 
-Arrival order is the stored order: file name, then row position in the file.
+Arrival order is the stored order: file path, then row position in the file.
 A rating is late when some earlier-arriving rating carries a greater time; its
 lateness is that greatest earlier time minus its own.
 
@@ -26,11 +26,11 @@ def late_ratings(ratings_scan: DataFrame) -> DataFrame:
     """Late ratings with their arrival number, the greatest earlier time and the delay in seconds.
 
     ``ratings_scan`` must be a direct Parquet scan of the rating log, whose
-    hidden ``_metadata`` column gives file name, split start and row position.
+    hidden ``_metadata`` column gives file path, split start and row position.
     """
     rows = ratings_scan.select(
         "user_id", "movie_id", "rating", "rated_at",
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.row_index").alias("_row"),
     )

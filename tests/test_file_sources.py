@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tallyframe.sources import order_lines, rating_lines
@@ -56,3 +58,15 @@ def test_path_readers(spark, scratch_dir):
     assert (movie.movie_id, movie.title, movie.g_western) == (7, "Tierra", 1)
     mixed = rating_lines.read_mixed_files(spark, [f"{scratch_dir}/r", f"{scratch_dir}/c"]).collect()
     assert sorted(r.record_type for r in mixed) == ["metadata", "rating", "rating"]
+
+
+def test_same_file_name_in_two_folders(spark, scratch_dir):
+    # Made-up rating lines in two folders whose files carry the same name.
+    for folder, lines in (("a", ["1\t1\t1\t1", "1\t2\t1\t1"]), ("b", ["2\t3\t1\t1"])):
+        path = f"{scratch_dir}/{folder}"
+        os.makedirs(path)
+        with open(f"{path}/ratings.tsv", "w", encoding="ascii") as handle:
+            handle.write("\n".join(lines) + "\n")
+    read = rating_lines.read_line_files(spark, [f"{scratch_dir}/a", f"{scratch_dir}/b"]).collect()
+    assert sorted(r.line_no for r in read) == [0, 1, 2]
+    assert [bytes(r.line) for r in sorted(read, key=lambda r: r.line_no)] == [b"1\t1\t1\t1", b"1\t2\t1\t1", b"2\t3\t1\t1"]
