@@ -182,27 +182,29 @@ def genre_totals_reconciliation(ratings: DataFrame, movies: DataFrame, genres: D
 
 
 def genre_rater_counts(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
-    """Distinct raters per genre next to its rating total.
+    """Distinct raters per genre next to its rating total, from one pass over the ratings.
 
-    Ratings are reduced to distinct (movie, rater) pairs before meeting the
-    genre membership, which is itself one row per (movie, genre).
+    Ratings are reduced to (movie, rater, rows) and meet the genre membership
+    with its multiplicity (a catalog row listed twice counts its ratings twice).
+    One aggregate per genre then counts distinct raters and sums the weighted
+    rows; a zero row per genre keeps genres whose movies are all unrated.
     """
-    members = movie_genre_pairs(movies).distinct()
-    raters = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "user_id").distinct()
-    reached = (
-        raters.join(checked_broadcast(members), "movie_id")
-        .groupBy("genre_id")
-        .agg(F.countDistinct("user_id").alias("rater_count"))
+    per_pair = (
+        ratings.where(F.col("movie_id").isNotNull())
+        .groupBy("movie_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    totals = genre_rating_totals(ratings, movies)
-    return (
-        totals.join(reached, "genre_id", "left")
-        .join(checked_broadcast(genres.select("genre_id", "name")), "genre_id", "left")
-        .select(
-            "genre_id", "name",
-            F.coalesce(F.col("rater_count"), F.lit(0)).cast("bigint").alias("rater_count"),
-            "rating_count",
-        )
+    membership = movie_genre_pairs(movies).groupBy("movie_id", "genre_id").agg(F.count(F.lit(1)).alias("_m"))
+    hits = per_pair.join(checked_broadcast(membership), "movie_id").select(
+        "genre_id", "user_id", (F.col("_n") * F.col("_m")).alias("_w")
+    )
+    present = membership.select("genre_id", F.lit(None).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("_w"))
+    per_genre = hits.unionByName(present).groupBy("genre_id").agg(
+        F.countDistinct("user_id").alias("rater_count"),
+        F.sum("_w").cast("bigint").alias("rating_count"),
+    )
+    return per_genre.join(checked_broadcast(genres.select("genre_id", "name")), "genre_id", "left").select(
+        "genre_id", "name", "rater_count", "rating_count"
     )
 
 
