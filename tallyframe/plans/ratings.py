@@ -65,8 +65,9 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     (ratings,) = tables(spark, data_dir, "ratings")
     path = output_folder(spark, "latest_ratings", out_dir)
-    R.latest_ratings(ratings).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    latest = R.latest_ratings(ratings)
+    latest.write.mode("overwrite").parquet(path)
+    return spark.read.schema(latest.schema).parquet(path)
 
 
 def latest_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
