@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,20 @@ def test_tuple_lines(spark, scratch_dir):
                                  "location string, target string, order_count bigint")
     text_sink.write_tuple_text(rows.orderBy(F.asc_nulls_first("location")), f"{scratch_dir}/t")
     assert file_lines(f"{scratch_dir}/t") == ['(,"Holland",3)', '("Kiel","Holland",0)']
+
+
+def test_read_lines_numbers_a_file_split_many_ways(spark, scratch_dir):
+    # Made-up lines of varied length in one file, read as many small splits.
+    path = f"{scratch_dir}/one"
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(5000)]
+    os.makedirs(path)
+    with open(f"{path}/part-00000.txt", "w", encoding="ascii") as handle:
+        handle.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        frame = spark.read.text(path)
+        assert frame.rdd.getNumPartitions() > 10
+        back = text_sink.read_lines(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.line_order, r.line) for r in back) == [(i + 1, t) for i, t in enumerate(lines)]
