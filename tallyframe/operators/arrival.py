@@ -4,15 +4,20 @@ Arrival order is the stored order: file path, then row position in the file.
 A rating is late when some earlier-arriving rating carries a greater time; its
 lateness is that greatest earlier time minus its own.
 
-Each file split is read by one task, so the running maximum is computed per
-split (rows of a split sorted by position inside one task) and combined with
-the maximum of all earlier splits, which a small aggregate with one row per
-split provides (checkpointed, and broadcast only behind a size check). No step
-orders the whole table in one task.
+Each file split is read front to back by one task, so the running maximum can
+be kept inside that task as its rows stream past, with no shuffle or sort of
+the ratings. A small aggregate with one row per split supplies what the task
+cannot see: the greatest time and the number of rows in all earlier splits. It
+is checkpointed and broadcast only behind a size check; joining it to the scan
+keeps each task's rows in read order. Only the late rows leave the task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +26,11 @@ from tallyframe.session import checkpointed
 
 _SPLIT = ["_file", "_block"]
 
+LATE_SCHEMA = (
+    "arrival_no bigint, user_id bigint, movie_id bigint, rating int, rated_at bigint, "
+    "latest_before bigint, seconds_late bigint"
+)
+
 
 def late_ratings(ratings_scan: DataFrame) -> DataFrame:
     """Late ratings with their arrival number, the greatest earlier time and the delay in seconds.
@@ -45,15 +55,34 @@ def late_ratings(ratings_scan: DataFrame) -> DataFrame:
         F.max("_split_max").over(earlier).alias("_before_max"),
         F.coalesce(F.sum("_split_rows").over(earlier), F.lit(0)).alias("_before_rows"),
     ))
-    in_split = Window.partitionBy(*_SPLIT).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.withColumn("_run_max", F.max("rated_at").over(in_split))
-        .join(checked_broadcast(offsets), _SPLIT)
-        .withColumn("latest_before", F.greatest("_run_max", "_before_max"))
-        .where(F.col("latest_before") > F.col("rated_at"))
-        .select(
-            (F.col("_before_rows") + F.col("_row") - F.col("_split_first") + 1).alias("arrival_no"),
-            "user_id", "movie_id", "rating", "rated_at", "latest_before",
-            (F.col("latest_before") - F.col("rated_at")).alias("seconds_late"),
-        )
-    )
+    # Defined here so that it travels to the executors with the query and needs
+    # nothing but numpy and pandas there.
+    def _late_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Keep a running maximum per split across the task's batches; yield the late rows."""
+        running: dict[tuple, float] = {}
+        for batch in batches:
+            out = []
+            for key, part in batch.groupby(_SPLIT, sort=False):
+                part = part.sort_values("_row", kind="stable")
+                times = part["rated_at"].to_numpy(dtype="float64")
+                seen = running.get(key, np.nan)
+                upto = np.fmax.accumulate(np.concatenate([[seen], times]))
+                before_in_split = upto[:-1]
+                running[key] = upto[-1]
+                before = np.fmax(before_in_split, part["_before_max"].to_numpy(dtype="float64"))
+                late = before > times
+                if late.any():
+                    picked = part[late]
+                    out.append(pd.DataFrame({
+                        "arrival_no": picked["_before_rows"] + picked["_row"] - picked["_split_first"] + 1,
+                        "user_id": picked["user_id"],
+                        "movie_id": picked["movie_id"],
+                        "rating": picked["rating"],
+                        "rated_at": picked["rated_at"],
+                        "latest_before": before[late].astype("int64"),
+                        "seconds_late": (before[late] - times[late]).astype("int64"),
+                    }))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return rows.join(checked_broadcast(offsets), _SPLIT).mapInPandas(_late_rows, LATE_SCHEMA)
