@@ -82,17 +82,24 @@ def movie_genre_rating_counts(ratings: DataFrame, movies: DataFrame) -> DataFram
     )
 
 
+def rows_per_movie(ratings: DataFrame) -> DataFrame:
+    """Rating rows per movie id (``_n``), the null id included; the shared first step of the genre totals."""
+    return ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def genre_rating_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings per genre, a rating counting once for each genre (and catalog copy) of its movie.
+    """Ratings per genre, a rating counting once for each genre (and catalog copy) of its movie."""
+    return long_totals(rows_per_movie(ratings), movies)
 
-    Each (movie, genre) pair row, repeats included, meets its movie's rating
-    count; one aggregate per genre sums them.
-    """
+
+def long_totals(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """Genre totals from per-movie row counts: each (movie, genre) pair row, repeats
+    included, meets its movie's count (a null id meets nothing); one sum per genre."""
     return (
         movie_genre_pairs(movies)
-        .join(known_movie_counts(ratings), "movie_id", "left")
+        .join(per_movie, "movie_id", "left")
         .groupBy("genre_id")
-        .agg(F.sum(F.coalesce(F.col("rating_count"), F.lit(0))).cast("bigint").alias("rating_count"))
+        .agg(F.sum(F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("rating_count"))
     )
 
 
@@ -139,10 +146,14 @@ def genre_totals_wide(ratings: DataFrame, movies: DataFrame, genres: int = 19) -
     Ratings are first counted per movie id, so the join and the sums run over
     one row per movie and catalog row, weighted by that count.
     """
+    return wide_totals(rows_per_movie(ratings), movies, genres)
+
+
+def wide_totals(per_movie: DataFrame, movies: DataFrame, genres: int = 19) -> DataFrame:
+    """Wide genre totals from per-movie row counts (see :func:`genre_totals_wide`)."""
     skip = (ACTION_GENRE_ID,) if genres == 18 else ()
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
     catalog = movies.select("movie_id", *FLAG_COLUMNS).where(F.col("movie_id").isNotNull())
-    paired = counts.join(checked_broadcast(catalog), "movie_id", "left")
+    paired = per_movie.join(checked_broadcast(catalog), "movie_id", "left")
     keep = [i for i in range(len(FLAG_COLUMNS)) if i not in skip]
     sums = [
         F.sum(F.col(FLAG_COLUMNS[i]).cast("bigint") * F.col("_n")).alias(WIDE_COUNT_COLUMNS[i])
@@ -160,9 +171,11 @@ def genre_totals_reconciliation(ratings: DataFrame, movies: DataFrame, genres: D
     """Long and wide genre totals side by side for every genre id, with their difference.
 
     The two agree on clean catalogs; a flag of 2 counts in the wide sums only.
+    Both start from the same per-movie counts, so the ratings are read once.
     """
-    long = genre_rating_totals(ratings, movies)
-    wide = genre_totals_wide(ratings, movies).where(F.col("has_genre") == 1)
+    per_movie = rows_per_movie(ratings)
+    long = long_totals(per_movie, movies)
+    wide = wide_totals(per_movie, movies).where(F.col("has_genre") == 1)
     stacked = wide.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("genre_id"), F.col(c).alias("wide_count"))
         for i, c in enumerate(WIDE_COUNT_COLUMNS)
