@@ -7,7 +7,7 @@ With 2^12 registers the relative standard error is about 1.6%.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.genres import movie_genre_pairs
@@ -74,20 +74,23 @@ def approx_heavy_movies(ratings: DataFrame, share: float = 0.01, support: float
     """Movies holding at least ``share`` of all ratings, found without counting every movie.
 
     A frequent-items sketch with the lower ``support`` proposes at most
-    1/support candidate ids (it never misses an id above the support). Only
-    those candidates are counted, and the estimate is their counted share.
+    1/support candidate ids (it never misses an id above the support). A second
+    pass counts the candidates and, in the same aggregate, all other rows as one
+    group; that group is combined map-side, so it costs one row per task. The
+    estimate is each candidate's counted share of the total.
     """
     known = ratings.where(F.col("movie_id").isNotNull()).select("movie_id")
     candidates = (
         known.stat.freqItems(["movie_id"], support)
-        .select(F.explode("movie_id_freqItems").alias("movie_id"))
+        .select(F.explode("movie_id_freqItems").alias("movie_id"), F.lit(True).alias("_candidate"))
     )
-    total = known.agg(F.count(F.lit(1))).scalar()
     counted = (
-        known.join(F.broadcast(candidates), "movie_id", "left_semi")
-        .groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
+        known.join(F.broadcast(candidates), "movie_id", "left")
+        .groupBy(F.when(F.col("_candidate"), F.col("movie_id")).alias("movie_id"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    total = F.sum("_n").over(Window.partitionBy())
     return (
         counted.select("movie_id", (F.col("_n") / total).alias("share_estimate"))
-        .where(F.col("share_estimate") >= share)
+        .where(F.col("movie_id").isNotNull() & (F.col("share_estimate") >= share))
     )
