@@ -7,7 +7,7 @@ An order counts only when its game id is present, so a group can show 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.spelling import normalized, normalized_literal, unquoted_pair
@@ -107,8 +107,8 @@ def orders_per_game_turn(orders: DataFrame) -> DataFrame:
 def target_spelling_variants(orders: DataFrame) -> DataFrame:
     """Stored target spellings that share a normalised form with another spelling.
 
-    Empty targets are left out. Counting per stored spelling first keeps the
-    second grouping to one row per spelling.
+    Empty targets are left out. Orders are counted per stored spelling first;
+    a window over those few rows per normalised form then finds the shared forms.
     """
     spellings = (
         orders.where(F.col("target").isNotNull())
@@ -117,10 +117,12 @@ def target_spelling_variants(orders: DataFrame) -> DataFrame:
         .withColumn("normalized", normalized(F.col("target")))
         .where(F.col("normalized") != "")
     )
-    shared = spellings.groupBy("normalized").agg(F.count(F.lit(1)).alias("_spellings")).where(
-        F.col("_spellings") >= 2
+    same_form = Window.partitionBy("normalized")
+    return (
+        spellings.withColumn("_spellings", F.count(F.lit(1)).over(same_form))
+        .where(F.col("_spellings") >= 2)
+        .select("normalized", "target", "order_rows")
     )
-    return spellings.join(shared, "normalized", "left_semi").select("normalized", "target", "order_rows")
 
 
 def order_outcomes_by_type(orders: DataFrame) -> DataFrame:

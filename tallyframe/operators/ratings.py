@@ -179,32 +179,32 @@ def ratings_per_month(ratings: DataFrame) -> DataFrame:
 def rating_value_checks(ratings: DataFrame) -> DataFrame:
     """Counts of unusable rating rows, one row per check, all six always present.
 
-    One aggregate over the distinct rows gives the row-level checks; a second
-    over (rater, movie) counts pairs re-rated with a different value.
+    One path: distinct rows with their copy counts, then one aggregate per
+    (rater, movie) that also counts its distinct rating values, then a single
+    global aggregate for all six checks.
     """
-    copies = distinct_row_copies(ratings)
     c = F.col("copies")
-    totals = copies.agg(
-        F.sum(c).alias("total_rows"),
-        F.sum(F.when(F.col("movie_id").isNull(), c)).alias("null_movie"),
-        F.sum(F.when(F.col("rating").isNull(), c)).alias("null_rating"),
-        F.sum(F.when(F.col("rating").isNotNull() & ~F.col("rating").between(1, 5), c)).alias("out_of_range"),
-        F.sum(c - 1).alias("repeated_rows"),
+    rating = F.col("rating")
+    per_pair = distinct_row_copies(ratings).groupBy("user_id", "movie_id").agg(
+        F.sum(c).alias("_rows"),
+        F.sum(F.when(rating.isNull(), c)).alias("_null_rating"),
+        F.sum(F.when(rating.isNotNull() & ~rating.between(1, 5), c)).alias("_out_of_range"),
+        F.sum(c - 1).alias("_repeats"),
+        F.countDistinct("rating").alias("_values"),
     )
-    row_checks = totals.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(name).alias("check"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("rows"))
-            for name in ["total_rows", "null_movie", "null_rating", "out_of_range", "repeated_rows"]
-        ]))
-    )
-    rerated = (
-        copies.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.countDistinct("rating").alias("values"))
-        .agg(F.count(F.when(F.col("values") >= 2, F.lit(1))).alias("rows"))
-        .select(F.lit("rerated_pairs").alias("check"), F.col("rows").cast("bigint"))
-    )
-    return row_checks.unionByName(rerated)
+    checks = {
+        "total_rows": F.sum("_rows"),
+        "null_movie": F.sum(F.when(F.col("movie_id").isNull(), F.col("_rows"))),
+        "null_rating": F.sum("_null_rating"),
+        "out_of_range": F.sum("_out_of_range"),
+        "repeated_rows": F.sum("_repeats"),
+        "rerated_pairs": F.count(F.when(F.col("movie_id").isNotNull() & (F.col("_values") >= 2), F.lit(1))),
+    }
+    totals = per_pair.agg(*[expr.alias(name) for name, expr in checks.items()])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("rows"))
+        for name in checks
+    ])))
 
 
 def unknown_movie_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
