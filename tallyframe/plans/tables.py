@@ -1,4 +1,4 @@
-"""Exposing the tables to SQL under the names the prototype queries use."""
+"""Exposing the tables to SQL as movie_ratings, movie_names and genres."""
 
 from __future__ import annotations
 

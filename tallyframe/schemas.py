@@ -16,7 +16,7 @@ GENRE_NAMES = [
 FLAG_COLUMNS = [f"g_{name}" for name in GENRE_NAMES]
 
 # Output column names of the wide genre totals, in genre-id order. They follow the
-# historical SQL export, which spells genre 4 "childrens" and genre 15 "sci_fi".
+# CSV export's header, which spells genre 4 "childrens" and genre 15 "sci_fi".
 WIDE_COUNT_COLUMNS = [
     "unknown_count", "action_count", "adventure_count", "animation_count",
     "childrens_count", "comedy_count", "crime_count", "documentary_count",

@@ -15,7 +15,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-# SQL names under which the prototype queries address their inputs.
+# SQL names under which SQL queries address these inputs.
 SQL_NAMES = {"ratings": "movie_ratings", "movies": "movie_names", "genres": "genres"}
 
 
