@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import os
 from collections import Counter
 
 import duckdb
@@ -36,7 +37,8 @@ def plain(value):
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        if os.path.exists(f"{data_dir}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, Counter(tuple(plain(v) for v in row) for row in cur.fetchall())
