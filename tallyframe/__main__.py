@@ -9,7 +9,8 @@ On a cluster, ship the package and submit this file:
 
 Jobs that write their own files (reports, CSV exports, loads with quarantine)
 write them to ``--out``; for the others the result is saved there as Parquet.
-``--show N`` prints the first N result rows instead of saving.
+``--show N`` prints the first N result rows instead of saving; ``--explain``
+prints the physical plan (pushed filters, read columns, joins) first.
 """
 
 from __future__ import annotations
@@ -43,12 +44,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--show", type=int, help="print this many result rows instead of saving")
     parser.add_argument("--master", help="Spark master, for local runs")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan of the result first")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
     job = jobs[args.job]
     writes_files = "out_dir" in inspect.signature(job).parameters
     result = job(spark, args.data, out_dir=args.out) if writes_files and args.out else job(spark, args.data)
+    if args.explain:
+        result.explain(mode="formatted")
     if args.show:
         result.show(args.show, truncate=False)
     elif not writes_files:
