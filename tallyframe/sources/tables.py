@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.schemas import GAME_ORDERS_SCHEMA, RATINGS_SCHEMA
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -15,6 +17,26 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+_STREAM_SCHEMAS = {"ratings": RATINGS_SCHEMA, "game_orders": GAME_ORDERS_SCHEMA}
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """New files of table ``name`` below ``data_dir`` as a stream.
+
+    Every file named ``<name>.parquet`` in the folder or any subfolder is part
+    of the table, so new rows arrive as new subfolders (for example one per
+    delivery) holding a ``<name>.parquet`` file.
+    """
+    reader = (
+        spark.readStream.schema(_STREAM_SCHEMAS[name])
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"{name}.parquet")
+    )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(data_dir)
+
+
 # SQL names under which SQL queries address these inputs.
 SQL_NAMES = {"ratings": "movie_ratings", "movies": "movie_names", "genres": "genres"}
 
