@@ -57,8 +57,6 @@ MOVIES_SCHEMA = T.StructType(
 
 GAME_ORDERS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ORDER_COLUMNS])
 
-ORDER_STRUCT_TYPE = GAME_ORDERS_SCHEMA
-
 # Number of fields in a well-formed line of each raw file.
 RATING_FIELDS = 4
 CATALOG_FIELDS = 24
