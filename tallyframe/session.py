@@ -16,6 +16,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Let Spark delete checkpoint files of results nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (running counts, open days, latest ratings) in RocksDB,
     # off the JVM heap, so state larger than memory does not fail the stream.
     "spark.sql.streaming.stateStore.providerClass":
