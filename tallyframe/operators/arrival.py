@@ -8,8 +8,10 @@ Each file split is read front to back by one task, so the running maximum can
 be kept inside that task as its rows stream past, with no shuffle or sort of
 the ratings. A small aggregate with one row per split supplies what the task
 cannot see: the greatest time and the number of rows in all earlier splits. It
-is checkpointed and broadcast only behind a size check; joining it to the scan
-keeps each task's rows in read order. Only the late rows leave the task.
+is checkpointed and, when a count shows at most ``SPLIT_BROADCAST_LIMIT`` splits,
+broadcast, which keeps each task's rows in read order. Past that size the join
+shuffles and the rows are sorted by split and position inside each partition,
+so each split again arrives whole and in order. Only the late rows leave the task.
 """
 
 from __future__ import annotations
@@ -21,11 +23,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import checked_broadcast
 from tallyframe.session import checkpointed
 
 _SPLIT = ["_file", "_block"]
 
+# Rows of the per-split table are narrow (about 60 bytes), so two million splits
+# (some 250 TB of input at 128 MB per split) still broadcast in about 120 MB.
+SPLIT_BROADCAST_LIMIT = 2_000_000
+
 LATE_SCHEMA = (
     "arrival_no bigint, user_id bigint, movie_id bigint, rating int, rated_at bigint, "
     "latest_before bigint, seconds_late bigint"
@@ -85,4 +90,8 @@ def late_ratings(ratings_scan: DataFrame) -> DataFrame:
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return rows.join(checked_broadcast(offsets), _SPLIT).mapInPandas(_late_rows, LATE_SCHEMA)
+    if offsets.count() <= SPLIT_BROADCAST_LIMIT:
+        in_order = rows.join(F.broadcast(offsets), _SPLIT)
+    else:
+        in_order = rows.join(offsets, _SPLIT).sortWithinPartitions(*_SPLIT, "_row")
+    return in_order.mapInPandas(_late_rows, LATE_SCHEMA)

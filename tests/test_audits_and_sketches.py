@@ -32,8 +32,17 @@ def test_late_ratings_match_a_running_maximum(spark, scratch_dir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         late = arrival.late_ratings(spark.read.parquet(path)).collect()
+        # The same answer when the per-split table is too large to broadcast.
+        limit, arrival.SPLIT_BROADCAST_LIMIT = arrival.SPLIT_BROADCAST_LIMIT, 0
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            shuffled = arrival.late_ratings(spark.read.parquet(path)).collect()
+        finally:
+            arrival.SPLIT_BROADCAST_LIMIT = limit
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(shuffled) == sorted(late)
     expected, best = {}, None
     for i, ts in enumerate(times):
         if best is not None and best > ts:
