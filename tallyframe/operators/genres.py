@@ -293,3 +293,29 @@ def genre_totals_from_records(records: DataFrame) -> DataFrame:
         .where(F.col("entries") > 0)
         .select("genre_id", "rating_count")
     )
+
+
+def rater_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per rater and genre: the rater's ratings of movies with that genre and
+    their share of all the rater's ratings (non-null movie ids).
+
+    A rating counts once for each genre (and catalog copy) of its movie, so a
+    rater's shares can add up to more than 1. Ratings are reduced to
+    (rater, movie) counts before meeting the genre membership, and the
+    rater's total comes from the same reduced rows.
+    """
+    per_pair = (
+        ratings.where(F.col("movie_id").isNotNull())
+        .groupBy("user_id", "movie_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    membership = movie_genre_pairs(movies).groupBy("movie_id", "genre_id").agg(F.count(F.lit(1)).alias("_m"))
+    per_genre = (
+        per_pair.join(checked_broadcast(membership), "movie_id")
+        .groupBy("user_id", "genre_id")
+        .agg(F.sum(F.col("_n") * F.col("_m")).cast("bigint").alias("rating_count"))
+    )
+    totals = per_pair.groupBy("user_id").agg(F.sum("_n").alias("_total"))
+    return per_genre.join(totals, "user_id").select(
+        "user_id", "genre_id", "rating_count", (F.col("rating_count") / F.col("_total")).alias("share")
+    )

@@ -90,6 +90,12 @@ def cogroup_ratings_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.cogroup_ratings_genres(ratings, movies)
 
 
+def rater_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rater and genre, the rater's ratings in the genre and their share."""
+    ratings, movies = tables(spark, data_dir, "ratings", "movies")
+    return G.rater_genre_profile(ratings, movies)
+
+
 def approx_genre_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per genre."""
     ratings, movies = tables(spark, data_dir, "ratings", "movies")
@@ -218,3 +224,13 @@ SELECT coalesce(rv.movie_id, gv.movie_id) AS movie_id,
        coalesce(gv.genre_ids, CAST([] AS INTEGER[])) AS genre_ids
 FROM rv FULL OUTER JOIN gv ON rv.movie_id = gv.movie_id
 """
+
+RATER_GENRE_PROFILE_SQL = f"""
+WITH p AS ({MOVIE_GENRE_PAIRS_SQL}),
+     r AS (SELECT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL),
+     per_genre AS (SELECT r.user_id, p.genre_id, count(*) AS rating_count
+                   FROM r JOIN p ON r.movie_id = p.movie_id GROUP BY ALL),
+     totals AS (SELECT user_id, count(*) AS total FROM r GROUP BY user_id)
+SELECT g.user_id, g.genre_id, g.rating_count, g.rating_count / t.total AS share
+FROM per_genre g JOIN totals t ON g.user_id = t.user_id
+"""
