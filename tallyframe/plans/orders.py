@@ -72,6 +72,12 @@ def orders_into_target_by_turn(spark: SparkSession, data_dir: str, target: str =
     return O.orders_into_target_by_turn(orders, target)
 
 
+def unit_order_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's orders in a game, turn by turn."""
+    (orders,) = tables(spark, data_dir, "game_orders")
+    return O.unit_order_sequences(orders)
+
+
 def short_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV lines whose field count is not nine."""
     (lines,) = tables(spark, data_dir, "order_lines")
@@ -226,3 +232,23 @@ FROM game_orders
 WHERE {_norm("target")} = 'holland' AND regexp_full_match({_unquote("turn_num")}, '[0-9]+')
 GROUP BY 1
 """
+
+UNIT_ORDER_SEQUENCES_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN regexp_full_match({_unquote("game_id")}, '[0-9]+')
+              THEN TRY_CAST({_unquote("game_id")} AS BIGINT) END AS game_id,
+         {_unquote("unit_id")} AS unit_id,
+         CASE WHEN regexp_full_match({_unquote("turn_num")}, '[0-9]+')
+              THEN TRY_CAST({_unquote("turn_num")} AS INTEGER) END AS turn_num,
+         {_unquote("unit_order")} AS unit_order, {_unquote("location")} AS location,
+         {_unquote("target")} AS target, {_unquote("success")} = '1' AS succeeded
+  FROM game_orders)
+SELECT game_id, unit_id,
+       list({{'turn_num': turn_num, 'unit_order': unit_order, 'location': location, 'target': target,
+              'succeeded': succeeded}}
+            ORDER BY turn_num, unit_order NULLS FIRST, location NULLS FIRST, target NULLS FIRST,
+                     succeeded NULLS FIRST) AS orders,
+       count(*) AS order_count
+FROM s WHERE game_id IS NOT NULL AND turn_num IS NOT NULL
+GROUP BY game_id, unit_id
+"""
