@@ -202,3 +202,34 @@ def unit_order_sequences(orders: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("_step")).alias("orders"),
         F.count(F.lit(1)).alias("order_count"),
     )
+
+
+def contested_provinces(orders: DataFrame) -> DataFrame:
+    """Per game and turn, provinces that orders of two or more units target.
+
+    Values lose one surrounding pair of quotes and their surrounding spaces;
+    targets compare case-insensitively; empty targets and rows whose game id or
+    turn is not a decimal integer are left out. Per province: the distinct
+    units, all orders and the successful ones.
+    """
+    game = unquoted_pair(F.col("game_id"))
+    turn = unquoted_pair(F.col("turn_num"))
+    staged = orders.select(
+        F.when(is_decimal(game), game.try_cast("bigint")).alias("game_id"),
+        F.when(is_decimal(turn), turn.try_cast("int")).alias("turn_num"),
+        F.lower(unquoted_pair(F.col("target"))).alias("target"),
+        unquoted_pair(F.col("unit_id")).alias("_unit"),
+        (unquoted_pair(F.col("success")) == "1").alias("_ok"),
+    ).where(
+        F.col("game_id").isNotNull() & F.col("turn_num").isNotNull()
+        & F.col("target").isNotNull() & (F.col("target") != "")
+    )
+    return (
+        staged.groupBy("game_id", "turn_num", "target")
+        .agg(
+            F.countDistinct("_unit").alias("units"),
+            F.count(F.lit(1)).alias("order_count"),
+            F.count(F.when(F.col("_ok"), F.lit(1))).alias("succeeded"),
+        )
+        .where(F.col("units") >= 2)
+    )

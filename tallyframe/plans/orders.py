@@ -78,6 +78,12 @@ def unit_order_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.unit_order_sequences(orders)
 
 
+def contested_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provinces targeted by two or more units in the same game and turn."""
+    (orders,) = tables(spark, data_dir, "game_orders")
+    return O.contested_provinces(orders)
+
+
 def short_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV lines whose field count is not nine."""
     (lines,) = tables(spark, data_dir, "order_lines")
@@ -252,3 +258,20 @@ SELECT game_id, unit_id,
 FROM s WHERE game_id IS NOT NULL AND turn_num IS NOT NULL
 GROUP BY game_id, unit_id
 """
+
+CONTESTED_PROVINCES_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN regexp_full_match({_unquote("game_id")}, '[0-9]+')
+              THEN TRY_CAST({_unquote("game_id")} AS BIGINT) END AS game_id,
+         CASE WHEN regexp_full_match({_unquote("turn_num")}, '[0-9]+')
+              THEN TRY_CAST({_unquote("turn_num")} AS INTEGER) END AS turn_num,
+         lower({_unquote("target")}) AS target, {_unquote("unit_id")} AS unit,
+         {_unquote("success")} = '1' AS ok
+  FROM game_orders)
+SELECT game_id, turn_num, target, count(DISTINCT unit) AS units, count(*) AS order_count,
+       count(CASE WHEN ok THEN 1 END) AS succeeded
+FROM s
+WHERE game_id IS NOT NULL AND turn_num IS NOT NULL AND target IS NOT NULL AND target <> ''
+GROUP BY game_id, turn_num, target
+HAVING count(DISTINCT unit) >= 2
+"""
