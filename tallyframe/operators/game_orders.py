@@ -233,3 +233,24 @@ def contested_provinces(orders: DataFrame) -> DataFrame:
         )
         .where(F.col("units") >= 2)
     )
+
+
+def bounce_rate_by_province(orders: DataFrame) -> DataFrame:
+    """Per target province (quotes and spaces stripped, case ignored), the orders
+    into it, those that failed as bounced, and the bounced share; hardest first.
+
+    An order is bounced when it did not succeed and its reason, without quotes
+    and spaces, is ``Bounced`` in any case. Empty targets are left out.
+    """
+    ok = unquoted_pair(F.col("success")) == "1"
+    bounced = ~F.coalesce(ok, F.lit(False)) & (F.lower(unquoted_pair(F.col("reason"))) == "bounced")
+    staged = orders.select(
+        F.lower(unquoted_pair(F.col("target"))).alias("target"),
+        F.coalesce(bounced, F.lit(False)).alias("_bounced"),
+    ).where(F.col("target").isNotNull() & (F.col("target") != ""))
+    return (
+        staged.groupBy("target")
+        .agg(F.count(F.lit(1)).alias("order_count"), F.count(F.when(F.col("_bounced"), F.lit(1))).alias("bounced"))
+        .withColumn("bounce_rate", F.col("bounced") / F.col("order_count"))
+        .orderBy(F.desc("bounce_rate"), F.desc("order_count"), F.asc("target"))
+    )

@@ -84,6 +84,12 @@ def contested_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.contested_provinces(orders)
 
 
+def bounce_rate_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders into each province and the share that bounced, hardest first."""
+    (orders,) = tables(spark, data_dir, "game_orders")
+    return O.bounce_rate_by_province(orders)
+
+
 def short_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV lines whose field count is not nine."""
     (lines,) = tables(spark, data_dir, "order_lines")
@@ -275,3 +281,14 @@ WHERE game_id IS NOT NULL AND turn_num IS NOT NULL AND target IS NOT NULL AND ta
 GROUP BY game_id, turn_num, target
 HAVING count(DISTINCT unit) >= 2
 """
+
+BOUNCE_RATE_BY_PROVINCE_SQL = f"""
+WITH s AS (
+  SELECT lower({_unquote("target")}) AS target,
+         coalesce(NOT coalesce({_unquote("success")} = '1', false)
+                  AND lower({_unquote("reason")}) = 'bounced', false) AS bounced
+  FROM game_orders)
+SELECT target, count(*) AS order_count, count(CASE WHEN bounced THEN 1 END) AS bounced,
+       count(CASE WHEN bounced THEN 1 END) / count(*) AS bounce_rate
+FROM s WHERE target IS NOT NULL AND target <> '' GROUP BY target
+"""
