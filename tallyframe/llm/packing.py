@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -22,11 +21,9 @@ from tallyframe.session import checkpointed
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 # Token ids of so many different words are kept in each Python worker.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space that does not stand alone between two other characters.
-_UNEVEN_SPACE = re.compile(r"\s \s?| \s|^ | $")
 
 
 def packed_pieces(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -103,6 +100,10 @@ def pack_histogram(histogram: dict[int, int], sequence_tokens: int) -> list[tupl
     return slots
 
 
+class _UnevenSpace(Exception):
+    """A space does not stand alone between two other characters."""
+
+
 class _WordTokens(dict):
     """Token ids by word with the space before it; fills itself up to a fixed size."""
 
@@ -112,6 +113,8 @@ class _WordTokens(dict):
                                         special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> list[int]:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _UnevenSpace
         ids = self.encode(" " + word)
         if len(self) < CACHED_WORDS and len(word) < 40:
             self[word] = ids
@@ -130,10 +133,13 @@ def token_ids(text: str, words: _WordTokens) -> np.ndarray:
     No token reaches over a single space between two other characters except
     as its first character, so such a text is the sum of its words.
     """
-    if _UNEVEN_SPACE.search(text) or not text:
-        return np.array(words.encode(text), "<u4")
     first, *rest = text.split(" ")
-    return np.fromiter(chain(words.encode(first), chain.from_iterable(map(words.__getitem__, rest))), "<u4")
+    if first and not first[-1].isspace():
+        try:
+            return np.fromiter(chain(words.encode(first), chain.from_iterable(map(words.__getitem__, rest))), "<u4")
+        except _UnevenSpace:
+            pass
+    return np.array(words.encode(text), "<u4")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], ranks_path: str, size: int) -> Iterator[pa.RecordBatch]:
