@@ -77,7 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
     pooled = F.arrow_udf(lambda texts: pa.array(list(_pooled(texts, vectors)), pa.list_(pa.float32())), "array<float>")
     rows = sample.select(pooled("text").alias("x"), "label").collect()
-    x = np.array([r.x for r in rows], np.float32).reshape(len(rows), -1)
+    x = np.array([r.x for r in rows], np.float32)
     return _trained(x, np.array([r.label for r in rows], np.float32), vectors)
 
 
