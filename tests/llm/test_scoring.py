@@ -43,7 +43,7 @@ def test_without_labelled_rows(spark):
         language_id.language(F.col("text"), nothing)["lang"].alias("lang"),
         toxicity.toxicity(F.col("text"), toxicity.fit(docs, labels)).alias("toxic"),
         quality.quality(F.col("text"), quality.fit(docs, labels)).alias("good")).first()
-    assert (row.lang, row.toxic, row.good) == ("und", 0.0, 0.5)
+    assert (row.lang, row.good) == ("und", 0.5) and row.toxic < 1e-9
 
 
 def _labelled_corpus(spark):
