@@ -23,18 +23,17 @@ _STREAM_SCHEMAS = {"ratings": RATINGS_SCHEMA, "game_orders": GAME_ORDERS_SCHEMA}
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """New files of table ``name`` below ``data_dir`` as a stream.
 
-    Every file named ``<name>.parquet`` in the folder or any subfolder is part
-    of the table, so new rows arrive as new subfolders (for example one per
-    delivery) holding a ``<name>.parquet`` file.
+    Every ``<name>.parquet`` in the folder, or up to three subfolders deep, is part of
+    the table, whether it is one file or a folder of part files. New rows arrive as
+    new part files or as new subfolders (for example one per delivery).
     """
     reader = (
         spark.readStream.schema(_STREAM_SCHEMAS[name])
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"{name}.parquet")
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{,*/,*/*/,*/*/*/}}{name}.parquet")
 
 
 # SQL names under which SQL queries address these inputs.
