@@ -4,94 +4,45 @@ Arrival order is the stored order: file path, then row position in the file.
 A rating is late when some earlier-arriving rating carries a greater time; its
 lateness is that greatest earlier time minus its own.
 
-Each file split is read front to back by one task, so the running maximum can
-be kept inside that task as its rows stream past, with no shuffle or sort of
-the ratings. A small aggregate with one row per split supplies what the task
-cannot see: the greatest time and the number of rows in all earlier splits. It
-is checkpointed and, when a count shows at most ``SPLIT_BROADCAST_LIMIT`` splits,
-broadcast, which keeps each task's rows in read order. Past that size the join
-shuffles and the rows are sorted by split and position inside each partition,
-so each split again arrives whole and in order. Only the late rows leave the task.
+Each file is cut into ranges of a fixed number of rows, whatever splits Spark
+reads it in. A window keeps the running maximum inside a range; one row per range
+supplies the greatest time and the number of rows in all earlier ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.session import checkpointed
-
-_SPLIT = ["_file", "_block"]
-
-# Rows of the per-split table are narrow (about 60 bytes), so two million splits
-# (some 250 TB of input at 128 MB per split) still broadcast in about 120 MB.
-SPLIT_BROADCAST_LIMIT = 2_000_000
+RANGE_ROWS = 1_000_000
+_RANGE = ["_file", "_range"]
 
-LATE_SCHEMA = (
-    "arrival_no bigint, user_id bigint, movie_id bigint, rating int, rated_at bigint, "
-    "latest_before bigint, seconds_late bigint"
-)
 
-
-def late_ratings(ratings_scan: DataFrame) -> DataFrame:
+def late_ratings(ratings_scan: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Late ratings with their arrival number, the greatest earlier time and the delay in seconds.
 
     ``ratings_scan`` must be a direct Parquet scan of the rating log, whose
-    hidden ``_metadata`` column gives file path, split start and row position.
+    hidden ``_metadata`` column gives file path and row position.
     """
     rows = ratings_scan.select(
         "user_id", "movie_id", "rating", "rated_at",
         F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.row_index").alias("_row"),
+    ).withColumn("_range", F.floor(F.col("_row") / range_rows))
+    earlier = Window.orderBy(*_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy(*_RANGE).agg(F.max("rated_at").alias("_max"), F.count(F.lit(1)).alias("_rows")).select(
+        *_RANGE,
+        F.max("_max").over(earlier).alias("_max_before"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
     )
-    splits = rows.groupBy(*_SPLIT).agg(
-        F.max("rated_at").alias("_split_max"),
-        F.count(F.lit(1)).alias("_split_rows"),
-        F.min("_row").alias("_split_first"),
+    in_range = Window.partitionBy(*_RANGE).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.max("rated_at").over(in_range), "_max_before")
+    return (
+        rows.join(ranges, _RANGE).withColumn("latest_before", latest)
+        .where(F.col("latest_before") > F.col("rated_at"))
+        .select(
+            (F.col("_rows_before") + F.col("_row") % range_rows + 1).alias("arrival_no"),
+            "user_id", "movie_id", "rating", "rated_at", "latest_before",
+            (F.col("latest_before") - F.col("rated_at")).alias("seconds_late"),
+        )
     )
-    earlier = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = checkpointed(splits.select(
-        *_SPLIT, "_split_first",
-        F.max("_split_max").over(earlier).alias("_before_max"),
-        F.coalesce(F.sum("_split_rows").over(earlier), F.lit(0)).alias("_before_rows"),
-    ))
-    # Defined here so that it travels to the executors with the query and needs
-    # nothing but numpy and pandas there.
-    def _late_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Keep a running maximum per split across the task's batches; yield the late rows."""
-        running: dict[tuple, float] = {}
-        for batch in batches:
-            out = []
-            for key, part in batch.groupby(_SPLIT, sort=False):
-                part = part.sort_values("_row", kind="stable")
-                times = part["rated_at"].to_numpy(dtype="float64")
-                seen = running.get(key, np.nan)
-                upto = np.fmax.accumulate(np.concatenate([[seen], times]))
-                before_in_split = upto[:-1]
-                running[key] = upto[-1]
-                before = np.fmax(before_in_split, part["_before_max"].to_numpy(dtype="float64"))
-                late = before > times
-                if late.any():
-                    picked = part[late]
-                    out.append(pd.DataFrame({
-                        "arrival_no": picked["_before_rows"] + picked["_row"] - picked["_split_first"] + 1,
-                        "user_id": picked["user_id"],
-                        "movie_id": picked["movie_id"],
-                        "rating": picked["rating"],
-                        "rated_at": picked["rated_at"],
-                        "latest_before": before[late].astype("int64"),
-                        "seconds_late": (before[late] - times[late]).astype("int64"),
-                    }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    if offsets.count() <= SPLIT_BROADCAST_LIMIT:
-        in_order = rows.join(F.broadcast(offsets), _SPLIT)
-    else:
-        in_order = rows.join(offsets, _SPLIT).sortWithinPartitions(*_SPLIT, "_row")
-    return in_order.mapInPandas(_late_rows, LATE_SCHEMA)

@@ -31,18 +31,14 @@ def test_late_ratings_match_a_running_maximum(spark, scratch_dir):
     pq.write_table(table, path, row_group_size=300)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        late = arrival.late_ratings(spark.read.parquet(path)).collect()
-        # The same answer when the per-split table is too large to broadcast.
-        limit, arrival.SPLIT_BROADCAST_LIMIT = arrival.SPLIT_BROADCAST_LIMIT, 0
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        try:
-            shuffled = arrival.late_ratings(spark.read.parquet(path)).collect()
-        finally:
-            arrival.SPLIT_BROADCAST_LIMIT = limit
-            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        planned = arrival.late_ratings(spark.read.parquet(path), range_rows=700)
+        # Read in other splits than it was planned with.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        late = planned.collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert sorted(shuffled) == sorted(late)
+    one_range = arrival.late_ratings(spark.read.parquet(path)).collect()
+    assert sorted(one_range, key=str) == sorted(late, key=str)
     expected, best = {}, None
     for i, ts in enumerate(times):
         if best is not None and best > ts:
@@ -121,3 +117,12 @@ def test_dense_ids_are_a_permutation(spark):
     mapped = model.dense_ids(ids, "user_id", "ix").collect()
     assert sorted(r.ix for r in mapped) == list(range(len(mapped)))
     assert [r.user_id for r in sorted(mapped, key=lambda r: r.ix)] == sorted(r.user_id for r in mapped)
+
+
+def test_late_ratings_keep_large_ids_beside_missing_ones(spark, scratch_dir):
+    big = 2**53 + 1
+    rows = [(1, big, 3, 100), (big, None, 4, 50), (2, big, None, 60)]
+    path = f"{scratch_dir}/ratings.parquet"
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long").coalesce(1).write.parquet(path)
+    late = arrival.late_ratings(spark.read.parquet(path)).orderBy("arrival_no").collect()
+    assert [tuple(r) for r in late] == [(2, big, None, 4, 50, 100, 50), (3, 2, big, None, 60, 100, 40)]
