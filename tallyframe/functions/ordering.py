@@ -3,9 +3,8 @@
 Each file split is read by one task, front to back, so within a split the value
 of ``monotonically_increasing_id`` grows with the line position. Numbering a
 split therefore needs only the number of rows in the splits before it, which a
-small aggregate over (file, split start) gives. That aggregate has one row per
-split; it is checkpointed (so the data is scanned once for it) and broadcast
-only when a count shows it small enough, else joined by shuffle.
+small aggregate over (file, split start) gives. Rows are numbered from one saved
+copy of the scan, so a later run that cuts the files differently changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import checked_broadcast
 from tallyframe.session import checkpointed
 
 _BLOCK_COLS = ["_file", "_block"]
@@ -25,7 +23,7 @@ def with_read_order(df: DataFrame, name: str = "line_order") -> DataFrame:
     ``df`` must come straight from a file scan (text or Parquet) so that the
     hidden ``_metadata`` column is available and no shuffle sits in between.
     """
-    tagged = (
+    tagged = checkpointed(
         df.withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_block", F.col("_metadata.file_block_start"))
         .withColumn("_pos", F.monotonically_increasing_id())
@@ -35,9 +33,9 @@ def with_read_order(df: DataFrame, name: str = "line_order") -> DataFrame:
     )
     before = Window.orderBy(*_BLOCK_COLS).rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    offsets = checkpointed(offsets.drop("_rows"))
     return (
-        tagged.join(checked_broadcast(offsets), _BLOCK_COLS)
+        # One row per split read (a million for 128 TB), so it can go to every task.
+        tagged.join(F.broadcast(offsets), _BLOCK_COLS)
         .withColumn(name, F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1)
-        .drop("_file", "_block", "_pos", "_first", "_offset")
+        .drop("_file", "_block", "_pos", "_first", "_offset", "_rows")
     )

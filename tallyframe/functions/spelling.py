@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def strip_quotes(value: Column) -> Column:
     """Remove one leading and one trailing double quote, each only if present."""
-    return F.regexp_replace(F.regexp_replace(value, '^"', ""), '"$', "")
+    return F.regexp_replace(F.regexp_replace(value, '^"', ""), r'"\z', "")
 
 
 def strip_quote_pair(value: Column) -> Column:
     """Remove a double quote at both ends, only when the value is quoted at both ends."""
-    return F.regexp_replace(value, '^"(.*)"$', "$1")
+    return F.regexp_replace(value, r'(?s)^"(.*)"\z', "$1")
 
 
 def trim_spaces(value: Column) -> Column:

@@ -17,7 +17,7 @@ def latin1_text(raw: Column) -> Column:
 
 def drop_trailing_cr(text: Column) -> Column:
     """Remove one carriage return at the end of a line, left by CRLF line ends."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def split_all(text: Column, separator: str) -> Column:

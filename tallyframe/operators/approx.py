@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.genres import movie_genre_pairs
-from tallyframe.operators.joins import checked_broadcast
 from tallyframe.operators.ratings import known_movie_counts
 
 SKETCH_LG_K = 12
@@ -38,7 +37,7 @@ def approx_genre_raters(ratings: DataFrame, movies: DataFrame, lg_k: int = SKETC
     members = movie_genre_pairs(movies).distinct()
     sketches = movie_rater_sketches(ratings, lg_k).select("movie_id", "sketch")
     return (
-        sketches.join(checked_broadcast(members), "movie_id")
+        sketches.join(members, "movie_id")
         .groupBy("genre_id")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select("genre_id", F.hll_sketch_estimate("sketch").alias("raters"))

@@ -172,36 +172,26 @@ def orders_into_target_by_turn(orders: DataFrame, target: str = DEFAULT_TARGET)
     )
 
 
-ORDER_STEP = "struct<turn_num:int,unit_order:string,location:string,target:string,succeeded:boolean>"
-
-
 def unit_order_sequences(orders: DataFrame) -> DataFrame:
-    """Per game and unit, the orders it received turn by turn, to follow its path.
+    """Per game and unit, the orders it received, numbered turn by turn, to follow its path.
 
     Values lose one surrounding pair of quotes and their surrounding spaces;
-    rows whose game id or turn is not a decimal integer are left out. The list
-    of one unit holds at most a few orders per turn of its game, so its size is
-    bounded by the game's length; repeated rows stay repeated. Steps are sorted
-    by turn, then order, location and target (nulls first).
+    rows whose game id or turn is not a decimal integer are left out; repeated rows
+    stay repeated. ``step`` counts from 1 by turn, then order, location, target and
+    success (nulls first).
     """
     game = unquoted_pair(F.col("game_id"))
     turn = unquoted_pair(F.col("turn_num"))
-    step = F.struct(
-        F.when(is_decimal(turn), turn.try_cast("int")).alias("turn_num"),
-        unquoted_pair(F.col("unit_order")).alias("unit_order"),
-        unquoted_pair(F.col("location")).alias("location"),
-        unquoted_pair(F.col("target")).alias("target"),
-        (unquoted_pair(F.col("success")) == "1").alias("succeeded"),
-    )
-    staged = orders.select(
+    columns = ["turn_num", "unit_order", "location", "target", "succeeded"]
+    in_order = Window.partitionBy("game_id", "unit_id").orderBy(*columns)
+    return orders.select(
         F.when(is_decimal(game), game.try_cast("bigint")).alias("game_id"),
         unquoted_pair(F.col("unit_id")).alias("unit_id"),
-        step.alias("_step"),
-    ).where(F.col("game_id").isNotNull() & F.col("_step.turn_num").isNotNull())
-    return staged.groupBy("game_id", "unit_id").agg(
-        F.sort_array(F.collect_list("_step")).alias("orders"),
-        F.count(F.lit(1)).alias("order_count"),
-    )
+        F.when(is_decimal(turn), turn.try_cast("int")).alias("turn_num"),
+        *[unquoted_pair(F.col(c)).alias(c) for c in columns[1:4]],
+        (unquoted_pair(F.col("success")) == "1").alias("succeeded"),
+    ).where(F.col("game_id").isNotNull() & F.col("turn_num").isNotNull()).select(
+        "game_id", "unit_id", F.row_number().over(in_order).alias("step"), *columns)
 
 
 def contested_provinces(orders: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formatting import genre_key, genre_value
-from tallyframe.operators.joins import checked_broadcast
 from tallyframe.operators.ratings import known_movie_counts
 from tallyframe.schemas import ACTION_GENRE_ID, FLAG_COLUMNS, GENRE_NAMES, WIDE_COUNT_COLUMNS
 
@@ -153,7 +152,7 @@ def wide_totals(per_movie: DataFrame, movies: DataFrame, genres: int = 19) -> Da
     """Wide genre totals from per-movie row counts (see :func:`genre_totals_wide`)."""
     skip = (ACTION_GENRE_ID,) if genres == 18 else ()
     catalog = movies.select("movie_id", *FLAG_COLUMNS).where(F.col("movie_id").isNotNull())
-    paired = per_movie.join(checked_broadcast(catalog), "movie_id", "left")
+    paired = per_movie.join(catalog, "movie_id", "left")
     keep = [i for i in range(len(FLAG_COLUMNS)) if i not in skip]
     sums = [
         F.sum(F.col(FLAG_COLUMNS[i]).cast("bigint") * F.col("_n")).alias(WIDE_COUNT_COLUMNS[i])
@@ -197,26 +196,19 @@ def genre_totals_reconciliation(ratings: DataFrame, movies: DataFrame, genres: D
 def genre_rater_counts(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
     """Distinct raters per genre next to its rating total, from one pass over the ratings.
 
-    Ratings are reduced to (movie, rater, rows) and meet the genre membership
-    with its multiplicity (a catalog row listed twice counts its ratings twice).
-    One aggregate per genre then counts distinct raters and sums the weighted
-    rows; a zero row per genre keeps genres whose movies are all unrated.
+    Ratings meet the genre membership with its multiplicity (a catalog row listed
+    twice counts its ratings twice) where they are read. One aggregate per genre then
+    counts distinct raters and sums the weighted rows, combined before the shuffle;
+    a zero row per genre keeps genres whose movies are all unrated.
     """
-    per_pair = (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
     membership = movie_genre_pairs(movies).groupBy("movie_id", "genre_id").agg(F.count(F.lit(1)).alias("_m"))
-    hits = per_pair.join(checked_broadcast(membership), "movie_id").select(
-        "genre_id", "user_id", (F.col("_n") * F.col("_m")).alias("_w")
-    )
+    hits = ratings.join(membership, "movie_id").select("genre_id", "user_id", F.col("_m").alias("_w"))
     present = membership.select("genre_id", F.lit(None).cast("bigint").alias("user_id"), F.lit(0).cast("bigint").alias("_w"))
     per_genre = hits.unionByName(present).groupBy("genre_id").agg(
         F.countDistinct("user_id").alias("rater_count"),
         F.sum("_w").cast("bigint").alias("rating_count"),
     )
-    return per_genre.join(checked_broadcast(genres.select("genre_id", "name")), "genre_id", "left").select(
+    return per_genre.join(genres.select("genre_id", "name"), "genre_id", "left").select(
         "genre_id", "name", "rater_count", "rating_count"
     )
 
@@ -300,22 +292,17 @@ def rater_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     their share of all the rater's ratings (non-null movie ids).
 
     A rating counts once for each genre (and catalog copy) of its movie, so a
-    rater's shares can add up to more than 1. Ratings are reduced to
-    (rater, movie) counts before meeting the genre membership, and the
-    rater's total comes from the same reduced rows.
+    rater's shares can add up to more than 1. Ratings meet the genre membership
+    where they are read; only counts per rater and genre, and per rater, are shuffled.
     """
-    per_pair = (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("user_id", "movie_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    rated = ratings.where(F.col("movie_id").isNotNull())
     membership = movie_genre_pairs(movies).groupBy("movie_id", "genre_id").agg(F.count(F.lit(1)).alias("_m"))
     per_genre = (
-        per_pair.join(checked_broadcast(membership), "movie_id")
+        rated.join(membership, "movie_id")
         .groupBy("user_id", "genre_id")
-        .agg(F.sum(F.col("_n") * F.col("_m")).cast("bigint").alias("rating_count"))
+        .agg(F.sum("_m").cast("bigint").alias("rating_count"))
     )
-    totals = per_pair.groupBy("user_id").agg(F.sum("_n").alias("_total"))
+    totals = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_total"))
     return per_genre.join(totals, "user_id").select(
         "user_id", "genre_id", "rating_count", (F.col("rating_count") / F.col("_total")).alias("share")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formatting import movie_key, movie_value
-from tallyframe.operators.joins import checked_broadcast
 from tallyframe.schemas import FLAG_COLUMNS
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -181,11 +180,12 @@ def rating_value_checks(ratings: DataFrame) -> DataFrame:
 
     One path: distinct rows with their copy counts, then one aggregate per
     (rater, movie) that also counts its distinct rating values, then a single
-    global aggregate for all six checks.
+    global aggregate for all six checks. The rows are shuffled once, by rater and
+    movie, which serves all groupings.
     """
     c = F.col("copies")
     rating = F.col("rating")
-    per_pair = distinct_row_copies(ratings).groupBy("user_id", "movie_id").agg(
+    per_pair = distinct_row_copies(ratings.repartition("user_id", "movie_id")).groupBy("user_id", "movie_id").agg(
         F.sum(c).alias("_rows"),
         F.sum(F.when(rating.isNull(), c)).alias("_null_rating"),
         F.sum(F.when(rating.isNotNull() & ~rating.between(1, 5), c)).alias("_out_of_range"),
@@ -286,7 +286,7 @@ def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     very popular movies.
     """
     catalog = movies.select("movie_id", "title", *FLAG_COLUMNS)
-    return ratings.join(checked_broadcast(catalog), "movie_id", "left").select(
+    return ratings.join(catalog, "movie_id", "left").select(
         "user_id", "movie_id", "rating", "rated_at", "title", *FLAG_COLUMNS
     )
 
@@ -319,7 +319,7 @@ def ratings_per_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame
     years = movies.groupBy("movie_id").agg(F.min(release_year(F.col("release_date"))).alias("release_year"))
     return (
         known_movie_counts(ratings)
-        .join(checked_broadcast(years), "movie_id")
+        .join(years, "movie_id")
         .groupBy("release_year")
         .agg(F.sum("rating_count").cast("bigint").alias("rating_count"), F.count(F.lit(1)).alias("movie_count"))
         .orderBy(F.asc_nulls_first("release_year"))

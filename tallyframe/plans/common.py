@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.session import checkpointed, shared_folder
+from tallyframe.session import checkpointed, shared_folder, source_tag
 from tallyframe.sources.tables import load_table
 
 
@@ -12,9 +12,10 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, data_dir, n) for n in names]
 
 
-def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    """The job's output folder: ``out_dir`` if given, else one below the shared location."""
-    return out_dir or shared_folder(spark, "outputs", job)
+def output_folder(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> str:
+    """The job's output folder: ``out_dir`` if given, else one below the shared
+    location, of its own for each data folder."""
+    return out_dir or shared_folder(spark, "outputs", job, source_tag(data_dir))
 
 
 def computed_once(df: DataFrame) -> DataFrame:

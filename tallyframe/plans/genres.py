@@ -104,11 +104,11 @@ def approx_genre_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_wide_csv(spark: SparkSession, data_dir: str, genres: int, job: str, out_dir: str | None) -> DataFrame:
     ratings, movies = tables(spark, data_dir, "ratings", "movies")
-    wide = sql_forms.run_registered(
+    wide = sql_forms.run_sql(
         spark, {"ratings": ratings, "movies": movies}, sql_forms.wide_genre_totals_spark_sql(genres)
     )
     result = computed_once(wide)
-    csv_sink.write_csv(result, output_folder(spark, job, out_dir), [("has_genre", F.desc)],
+    csv_sink.write_csv(result, output_folder(spark, data_dir, job, out_dir), [("has_genre", F.desc)],
                        columns=G.wide_count_columns(genres))
     return result
 

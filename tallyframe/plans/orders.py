@@ -111,7 +111,7 @@ def read_game_orders_unquoted(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_tuple_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the default target's per-origin counts as tuple lines and read them back in order."""
     (orders,) = tables(spark, data_dir, "game_orders")
-    path = output_folder(spark, "orders_into_target_tuples", out_dir)
+    path = output_folder(spark, data_dir, "orders_into_target_tuples", out_dir)
     text_sink.write_tuple_text(O.orders_into_target(orders), path)
     return text_sink.read_lines(spark, path)
 
@@ -121,7 +121,7 @@ def _dump(spark: SparkSession, data_dir: str, keep_quotes: bool, job: str, out_d
     orders = order_lines.read_game_orders(lines, keep_quotes=keep_quotes)
     target = DEFAULT_TARGET_QUOTED if keep_quotes else DEFAULT_TARGET
     result = computed_once(O.orders_into_target(orders, target))
-    text_sink.write_tuple_text(result, output_folder(spark, job, out_dir))
+    text_sink.write_tuple_text(result, output_folder(spark, data_dir, job, out_dir))
     return result.orderBy(F.asc_nulls_first("location"))
 
 
@@ -256,13 +256,11 @@ WITH s AS (
          {_unquote("target")} AS target, {_unquote("success")} = '1' AS succeeded
   FROM game_orders)
 SELECT game_id, unit_id,
-       list({{'turn_num': turn_num, 'unit_order': unit_order, 'location': location, 'target': target,
-              'succeeded': succeeded}}
-            ORDER BY turn_num, unit_order NULLS FIRST, location NULLS FIRST, target NULLS FIRST,
-                     succeeded NULLS FIRST) AS orders,
-       count(*) AS order_count
+       CAST(row_number() OVER (PARTITION BY game_id, unit_id
+                               ORDER BY turn_num, unit_order NULLS FIRST, location NULLS FIRST, target NULLS FIRST,
+                                        succeeded NULLS FIRST) AS INTEGER) AS step,
+       turn_num, unit_order, location, target, succeeded
 FROM s WHERE game_id IS NOT NULL AND turn_num IS NOT NULL
-GROUP BY game_id, unit_id
 """
 
 CONTESTED_PROVINCES_SQL = f"""

@@ -64,7 +64,7 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | Non
     new batches use :func:`tallyframe.operators.ratings.merge_latest`.
     """
     (ratings,) = tables(spark, data_dir, "ratings")
-    path = output_folder(spark, "latest_ratings", out_dir)
+    path = output_folder(spark, data_dir, "latest_ratings", out_dir)
     latest = R.latest_ratings(ratings)
     latest.write.mode("overwrite").parquet(path)
     return spark.read.schema(latest.schema).parquet(path)
@@ -173,13 +173,13 @@ def _counts_with_lines(ratings: DataFrame) -> DataFrame:
 def movie_counts_by_id_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-movie counts in id order, written as 'key<TAB>value' JSON text lines."""
     (ratings,) = tables(spark, data_dir, "ratings")
-    return write_movie_counts_report(ratings, output_folder(spark, "movie_counts_by_id_report", out_dir), ranked=False)
+    return write_movie_counts_report(ratings, output_folder(spark, data_dir, "movie_counts_by_id_report", out_dir), ranked=False)
 
 
 def movie_counts_ranked_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-movie counts, most rated first, written as 'key<TAB>value' JSON text lines."""
     (ratings,) = tables(spark, data_dir, "ratings")
-    return write_movie_counts_report(ratings, output_folder(spark, "movie_counts_ranked_report", out_dir), ranked=True)
+    return write_movie_counts_report(ratings, output_folder(spark, data_dir, "movie_counts_ranked_report", out_dir), ranked=True)
 
 
 def write_movie_counts_report(ratings: DataFrame, out_dir: str, ranked: bool) -> DataFrame:
@@ -193,13 +193,13 @@ def write_movie_counts_report(ratings: DataFrame, out_dir: str, ranked: bool) ->
 def write_key_value_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the movie report as JSON key/value text lines and read the lines back in order."""
     (ratings,) = tables(spark, data_dir, "ratings")
-    path = output_folder(spark, "movie_report_text", out_dir)
+    path = output_folder(spark, data_dir, "movie_report_text", out_dir)
     text_sink.write_key_value_text(R.movie_report(ratings), path)
     return text_sink.read_lines(spark, path)
 
 
 def _csv_counts(ratings: DataFrame) -> DataFrame:
-    return sql_forms.run_registered(ratings.sparkSession, {"ratings": ratings}, sql_forms.PER_MOVIE_COUNTS_SPARK_SQL)
+    return sql_forms.run_sql(ratings.sparkSession, {"ratings": ratings}, sql_forms.PER_MOVIE_COUNTS_SPARK_SQL)
 
 
 _BY_ID = [("movie_id", F.asc_nulls_first)]
@@ -210,7 +210,7 @@ def movie_counts_by_id_csv(spark: SparkSession, data_dir: str, out_dir: str | No
     """Per-movie counts (null id included) in id order, exported as CSV with a header."""
     (ratings,) = tables(spark, data_dir, "ratings")
     result = computed_once(_csv_counts(ratings))
-    csv_sink.write_csv(result, output_folder(spark, "movie_counts_by_id_csv", out_dir), _BY_ID)
+    csv_sink.write_csv(result, output_folder(spark, data_dir, "movie_counts_by_id_csv", out_dir), _BY_ID)
     return result.orderBy(F.asc_nulls_first("movie_id"))
 
 
@@ -218,14 +218,14 @@ def movie_counts_ranked_csv(spark: SparkSession, data_dir: str, out_dir: str | N
     """Per-movie counts (null id included), most rated first, exported as CSV with a header."""
     (ratings,) = tables(spark, data_dir, "ratings")
     result = computed_once(_csv_counts(ratings))
-    csv_sink.write_csv(result, output_folder(spark, "movie_counts_ranked_csv", out_dir), _BY_COUNT)
+    csv_sink.write_csv(result, output_folder(spark, data_dir, "movie_counts_ranked_csv", out_dir), _BY_COUNT)
     return result.orderBy(F.desc("ratingcount"), F.asc_nulls_first("movie_id"))
 
 
 def write_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export per-movie counts as CSV and return the data rows read back from the files."""
     (ratings,) = tables(spark, data_dir, "ratings")
-    path = output_folder(spark, "movie_counts_csv", out_dir)
+    path = output_folder(spark, data_dir, "movie_counts_csv", out_dir)
     csv_sink.write_csv(_csv_counts(ratings), path, _BY_ID)
     schema = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("ratingcount", T.LongType())])
     return csv_sink.read_csv(spark, path, schema).drop("line_order")

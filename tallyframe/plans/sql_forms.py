@@ -1,9 +1,8 @@
-"""The per-movie and per-genre questions as Spark SQL over the registered table names.
+"""The per-movie and per-genre questions as Spark SQL.
 
-``register_tables`` binds ratings, movies and genres as ``movie_ratings``,
-``movie_names`` and ``genres``; these queries read those names, so analysts can
-run the same text in a SQL session. The wide genre query counts ratings per
-movie before joining the catalog, like its DataFrame counterpart.
+``{movie_ratings}`` and ``{movie_names}`` stand for the ratings and the catalog, which
+``spark.sql`` takes as arguments of these names. The wide genre query counts
+ratings per movie before joining the catalog, like its DataFrame counterpart.
 """
 
 from __future__ import annotations
@@ -11,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.schemas import ACTION_GENRE_ID, FLAG_COLUMNS, WIDE_COUNT_COLUMNS
-from tallyframe.sources.tables import register_tables
+from tallyframe.sources.tables import SQL_NAMES
 
 PER_MOVIE_COUNTS_SPARK_SQL = """
 SELECT movie_id, count(movie_id) AS ratingcount
-FROM movie_ratings
+FROM {movie_ratings}
 GROUP BY movie_id
 """
 
@@ -28,15 +27,17 @@ def wide_genre_totals_spark_sql(genres: int = 19) -> str:
         f"CAST(sum(CAST(m.{FLAG_COLUMNS[i]} AS BIGINT) * c.n) AS BIGINT) AS {WIDE_COUNT_COLUMNS[i]}" for i in keep
     )
     return f"""
-WITH counts AS (SELECT movie_id, count(*) AS n FROM movie_ratings GROUP BY movie_id)
+WITH counts AS (SELECT movie_id, count(*) AS n FROM {{movie_ratings}} GROUP BY movie_id)
 SELECT CASE WHEN {test} THEN 1 ELSE 0 END AS has_genre,
        {sums}
-FROM counts c LEFT JOIN movie_names m ON c.movie_id = m.movie_id
+FROM counts c LEFT JOIN {{movie_names}} m ON c.movie_id = m.movie_id
 GROUP BY 1
 """
 
 
-def run_registered(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
-    """Register the inputs under their SQL names and run ``sql`` over them."""
-    register_tables(spark, tables)
-    return spark.sql(sql)
+def run_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Run ``sql`` with each ``{name}`` in it standing for the input of that SQL name.
+
+    The session's own names stay as they are.
+    """
+    return spark.sql(sql, **{SQL_NAMES[role]: df for role, df in tables.items()})

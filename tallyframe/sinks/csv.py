@@ -2,7 +2,7 @@
 
 Spark's CSV writer repeats the header in every part file and trims leading and
 trailing spaces by default. Here each row is rendered with ``to_csv`` (spaces
-kept; fields with commas or quotes are quoted; null is an empty field), the
+kept; fields with commas or quotes are quoted, quotes inside doubled; null is an empty field), the
 header is one more row sorted before all data, and the lines are written as
 text, so the folder holds exactly one header line, first.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.ordering import with_read_order
 
-_CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
+_CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "", "escape": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, order: list[tuple[str, Callable[[str], Column]]],
@@ -56,7 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             F.raise_error(F.lit(f"CSV header differs from {expected}"))
         )
     )
-    record = F.from_csv(F.col("value"), schema.simpleString(), {"nullValue": ""})
+    record = F.from_csv(F.col("value"), schema.simpleString(), {"nullValue": "", "escape": '"'})
     return checked.select((F.col("line_order") - 1).alias("line_order"), record.alias("_r")).select(
         "line_order", "_r.*"
     )

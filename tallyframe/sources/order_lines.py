@@ -36,7 +36,7 @@ def read_game_orders(lines: DataFrame, keep_quotes: bool = True) -> DataFrame:
         return staged.select("line_no", parts.alias("_p")).select("line_no", *cols)
     record = F.from_csv(
         F.col("_text"), GAME_ORDERS_SCHEMA.simpleString(),
-        {"nullValue": _NULL_MARK, "emptyValue": "", "mode": "PERMISSIVE"},
+        {"nullValue": _NULL_MARK, "emptyValue": "", "escape": '"', "mode": "PERMISSIVE"},
     )
     return staged.select("line_no", record.alias("_r")).select("line_no", "_r.*")
 
@@ -50,7 +50,7 @@ def read_game_orders_csv(spark: SparkSession, path: str | list[str], keep_quotes
     if keep_quotes:
         reader = reader.option("quote", "")
     else:
-        reader = reader.option("nullValue", _NULL_MARK).option("emptyValue", "")
+        reader = reader.option("nullValue", _NULL_MARK).option("emptyValue", "").option("escape", '"')
     return reader.csv(path)
 
 

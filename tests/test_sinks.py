@@ -60,7 +60,7 @@ def test_csv_has_one_header_and_keeps_spaces(spark, scratch_dir):
     ).repartition(4)
     path = f"{scratch_dir}/csv"
     csv_sink.write_csv(rows, path, [("movie_id", F.asc_nulls_first)])
-    assert file_lines(path) == ["movie_id,note", ",", '1,"a,b"', '2,"say \\"x\\""', "3,  padded  "]
+    assert file_lines(path) == ["movie_id,note", ",", '1,"a,b"', '2,"say ""x"""', "3,  padded  "]
     schema = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("note", T.StringType())])
     back = csv_sink.read_csv(spark, path, schema).orderBy("line_order").collect()
     assert [(r.movie_id, r.note) for r in back] == [(None, None), (1, "a,b"), (2, 'say "x"'), (3, "  padded  ")]
