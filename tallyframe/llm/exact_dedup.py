@@ -57,8 +57,10 @@ def content_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select("doc_id", "digest", F.coalesce("source", F.struct("part", "run")).alias("content"),
                 (F.col("first") & F.col("source").isNull()).alias("kept"))
     )
+    # Grouping and joining on the same column would share one shuffle, which pins a
+    # group to one task; joining on the parts lets adaptive execution split large groups.
     groups = rows.groupBy("content").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return rows.join(groups, "content").select(
+    return rows.select("*", "content.*").join(groups.select("*", "content.*").drop("content"), ["part", "run"]).select(
         "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
