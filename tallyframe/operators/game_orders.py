@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.spelling import normalized, normalized_literal, unquoted_pair
-from tallyframe.functions.text import is_decimal
+from tallyframe.functions.text import decimal_value, is_decimal
 from tallyframe.schemas import DEFAULT_TARGET, DEFAULT_TARGET_QUOTED, ORDER_COLUMNS
 
 
@@ -244,3 +244,42 @@ def bounce_rate_by_province(orders: DataFrame) -> DataFrame:
         .withColumn("bounce_rate", F.col("bounced") / F.col("order_count"))
         .orderBy(F.desc("bounce_rate"), F.desc("order_count"), F.asc("target"))
     )
+
+
+def support_effectiveness(orders: DataFrame) -> DataFrame:
+    """Per province, how often supported and unsupported moves into it succeed when they meet.
+
+    Values compare without quotes, outer spaces and case. A move is supported if a
+    support order of the same game and turn names its location and its target,
+    whatever became of that order. A contest is a game and turn in which the province
+    is entered by supported and unsupported moves; only moves in contests are counted.
+    Rows whose game id or turn is not a decimal integer are left out.
+    """
+    game, turn = normalized(F.col("game_id")), normalized(F.col("turn_num"))
+    rows = orders.select(
+        decimal_value(game).alias("game_id"), decimal_value(turn).alias("turn_num"),
+        *[normalized(F.col(c)).alias(c) for c in ("unit_order", "location", "target", "target_dest")],
+        F.coalesce(normalized(F.col("success")) == "1", F.lit(False)).alias("_ok"),
+    ).where(F.col("game_id").isNotNull() & F.col("turn_num").isNotNull() & (F.col("target") != ""))
+    way = ["game_id", "turn_num", "location", "target"]
+    # Moves are counted before they meet the supports, so popular provinces stay small.
+    moves = rows.where(F.col("unit_order") == "move").groupBy(*way).agg(
+        F.count(F.lit(1)).alias("_moves"), F.count_if("_ok").alias("_succeeded"))
+    supports = rows.where((F.col("unit_order") == "support") & (F.col("target_dest") != "")).select(
+        "game_id", "turn_num", F.col("target").alias("location"), F.col("target_dest").alias("target"),
+    ).distinct().withColumn("_supported", F.lit(True))
+    supported = F.coalesce("_supported", F.lit(False))
+    sums = {
+        "supported_moves": F.when(supported, F.col("_moves")), "unsupported_moves": F.when(~supported, F.col("_moves")),
+        "_supported_ok": F.when(supported, F.col("_succeeded")), "_unsupported_ok": F.when(~supported, F.col("_succeeded")),
+    }
+    met = F.col("supported_moves").isNotNull() & F.col("unsupported_moves").isNotNull()
+    turns = moves.join(supports, way, "left").groupBy("game_id", "turn_num", "target").agg(
+        *[F.sum(value).alias(name) for name, value in sums.items()])
+    totals = turns.groupBy(F.col("target").alias("province")).agg(
+        F.count_if(met).alias("contests"),
+        *[F.coalesce(F.sum(F.when(met, F.col(name))), F.lit(0)).alias(name) for name in sums])
+    return totals.select(
+        "province", "contests", "supported_moves", "unsupported_moves",
+        F.try_divide("_supported_ok", "supported_moves").alias("supported_rate"),
+        F.try_divide("_unsupported_ok", "unsupported_moves").alias("unsupported_rate"))

@@ -90,6 +90,12 @@ def bounce_rate_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.bounce_rate_by_province(orders)
 
 
+def support_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success of supported against unsupported moves into the same province and turn."""
+    (orders,) = tables(spark, data_dir, "game_orders")
+    return O.support_effectiveness(orders)
+
+
 def short_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV lines whose field count is not nine."""
     (lines,) = tables(spark, data_dir, "order_lines")
@@ -290,3 +296,26 @@ SELECT target, count(*) AS order_count, count(CASE WHEN bounced THEN 1 END) AS b
        count(CASE WHEN bounced THEN 1 END) / count(*) AS bounce_rate
 FROM s WHERE target IS NOT NULL AND target <> '' GROUP BY target
 """
+
+SUPPORT_EFFECTIVENESS_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN regexp_full_match({_norm("game_id")}, '[0-9]+') THEN TRY_CAST({_norm("game_id")} AS BIGINT) END AS game,
+         CASE WHEN regexp_full_match({_norm("turn_num")}, '[0-9]+') THEN TRY_CAST({_norm("turn_num")} AS BIGINT) END AS turn,
+         {_norm("unit_order")} AS kind, {_norm("location")} AS location, {_norm("target")} AS target,
+         {_norm("target_dest")} AS dest, coalesce({_norm("success")} = '1', false) AS ok
+  FROM game_orders),
+m AS (
+  SELECT game, turn, target, ok, EXISTS (
+    SELECT 1 FROM s h WHERE h.kind = 'support' AND h.game = s.game AND h.turn = s.turn
+      AND h.target = s.location AND h.dest = s.target AND h.target <> '') AS supported
+  FROM s WHERE kind = 'move' AND target <> '' AND game IS NOT NULL AND turn IS NOT NULL),
+c AS (
+  SELECT *, bool_or(supported) OVER w AND NOT bool_and(supported) OVER w AS met
+  FROM m WINDOW w AS (PARTITION BY game, turn, target))
+SELECT target AS province, count(DISTINCT CASE WHEN met THEN (game, turn) END) AS contests,
+       count(CASE WHEN met AND supported THEN 1 END) AS supported_moves,
+       count(CASE WHEN met AND NOT supported THEN 1 END) AS unsupported_moves,
+       avg(CASE WHEN met AND supported THEN ok::INTEGER END) AS supported_rate,
+       avg(CASE WHEN met AND NOT supported THEN ok::INTEGER END) AS unsupported_rate
+FROM c GROUP BY 1
+"""
