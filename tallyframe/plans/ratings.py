@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.operators import approx, arrival, model, ratings as R
+from tallyframe.operators import approx, arrival, audience, model, recommendations, ratings as R
 from tallyframe.plans import sql_forms
 from tallyframe.plans.common import computed_once, output_folder, tables
 from tallyframe.schemas import FLAG_COLUMNS
@@ -166,6 +166,25 @@ def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.rating_prediction_model(ratings)
 
 
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every rated movie, the k movies whose raters overlap most with its own."""
+    (ratings,) = tables(spark, data_dir, "ratings")
+    return audience.similar_movies(ratings, k)
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """For every rater, the k unrated movies that a model of all ratings expects them to like most.
+
+    The model's error on held-out ratings is written as one JSON line to ``out_dir``,
+    next to the error of always predicting the mean.
+    """
+    (ratings,) = tables(spark, data_dir, "ratings")
+    numbered = recommendations.numbered_ratings(ratings)
+    recommendations.held_out_error(numbered).write.mode("overwrite").json(
+        output_folder(spark, data_dir, "recommendation_error", out_dir))
+    return recommendations.movie_recommendations(numbered, k)
+
+
 def _counts_with_lines(ratings: DataFrame) -> DataFrame:
     return R.movie_count_lines(R.known_movie_counts(ratings))
 
@@ -238,6 +257,18 @@ RATING_COUNTS_SQL = """
 SELECT movie_id, count(movie_id) AS rating_count FROM ratings GROUP BY movie_id
 """
 
+SIMILAR_MOVIES_SQL = """
+WITH seen AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL),
+sizes AS (SELECT movie_id, count(*) AS raters FROM seen GROUP BY movie_id),
+common AS (SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS common_raters
+           FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+scored AS (SELECT c.*, common_raters / (s.raters + o.raters - common_raters) AS similarity
+           FROM common c JOIN sizes s USING (movie_id) JOIN sizes o ON o.movie_id = similar_movie_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS INTEGER) AS rank,
+       similar_movie_id, common_raters, similarity
+FROM scored QUALIFY rank <= 10
+"""
+
 PROJECTED_RATINGS_SQL = "SELECT movie_id, rating FROM ratings"
 
 MOVIE_REPORT_SQL = """
