@@ -22,6 +22,8 @@ MIN_ITEM_WORDS = 8
 ITEMS_PER_PASS = 10_000
 
 _SAMPLED_WORDS = 3
+# Words between the places of an item at which walks begin.
+_STRIDE = 4
 _LEAK = "array<struct<item_id:long,first_word:long,edits:int,item_words:int>>"
 
 # Words are compared in lower case and without ASCII punctuation.
@@ -59,7 +61,9 @@ class LeakIndex:
     and edit distance becomes Hamming distance between the words read. Each
     table has a walk of its own and a key made of the words read at a few sampled
     steps. Equal windows always have equal keys; the number of tables follows from
-    the recall wanted for windows at the limit of similarity.
+    the recall wanted for windows at the limit of similarity. Until two walks meet
+    again after an inserted or dropped word they differ, so each item is entered
+    under walks from several places: one that begins behind an edit is not disturbed by it.
     """
 
     def __init__(self, items: list[tuple[int, str]], min_similarity: float, recall: float):
@@ -68,7 +72,7 @@ class LeakIndex:
         kept = min_similarity ** _SAMPLED_WORDS
         n_tables = math.ceil(math.log(1 - recall) / math.log(1 - kept)) if kept < 1 else 1
         words = split_words(pa.array([t for _, t in items], pa.string()), _FOLD)
-        self.items = [(i, words.hashes[a:b]) for (i, _), a, b in zip(items, words.bounds, words.bounds[1:])
+        self.items = [(i, words.hashes[a:b].tolist()) for (i, _), a, b in zip(items, words.bounds, words.bounds[1:])
                       if b - a >= MIN_ITEM_WORDS]
         draw = np.random.Generator(np.random.PCG64(7))
         self.tables = []
@@ -80,12 +84,14 @@ class LeakIndex:
     def _keys(self, factor: np.uint64, early: list[int]):
         """Filter on the two early words, and for each window class the full keys and their items."""
         filter_, classes = np.zeros(1 << 20, bool), defaultdict(list)
-        for number, (_, words) in enumerate(self.items):
-            last = _last_step(len(words))
-            place, key = _walk(words, np.zeros(1, np.int64), factor, 0, early)
-            filter_[key >> np.uint64(44)] = True
-            _, key = _walk(words, place, factor, early[-1] + 1, [last], key)
-            classes[last].append((int(key[0]), number))
+        for number, (_, item) in enumerate(self.items):
+            words = np.array(item, np.uint64)
+            for first in _starts(len(words)):
+                last = _last_step(len(words) - first)
+                place, key = _walk(words, np.array([first]), factor, 0, early)
+                filter_[key >> np.uint64(44)] = True
+                _, key = _walk(words, place, factor, early[-1] + 1, [last], key)
+                classes[last].append((int(key[0]), (number, first)))
         ordered = {last: sorted(keys) for last, keys in classes.items()}
         return filter_, {last: (np.array([k for k, _ in keys], np.uint64), [n for _, n in keys])
                          for last, keys in ordered.items()}
@@ -95,15 +101,14 @@ class LeakIndex:
         for first, piece in pieces(texts) if self.items else ():
             words = split_words(piece, _FOLD)
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            for start, number in self._candidates(words.hashes):
-                row = int(np.searchsorted(words.bounds, start, "right")) - 1
+            for row, start, number in self._candidates(words.hashes, words.bounds):
                 item = self.items[number][1]
                 allowed = math.floor((1 - self.min_similarity) * len(item) + 1e-9)
                 a = max(int(words.bounds[row]), start - allowed)
-                window = words.hashes[a: min(int(words.bounds[row + 1]), start + len(item) + allowed)]
+                window = words.hashes[a: min(int(words.bounds[row + 1]), start + len(item) + allowed)].tolist()
                 # Each edit changes one word at most, so enough words must be there at all.
-                if np.isin(item, window).sum() >= len(item) - allowed:
-                    edits = passage_edits(item.tolist(), window.tolist())
+                if sum(map(set(window).__contains__, item)) >= len(item) - allowed:
+                    edits = passage_edits(item, window)
                     if edits <= allowed:
                         at = (edits, start - int(words.bounds[row]))
                         best[row, number] = min(at, best.get((row, number), at))
@@ -115,20 +120,27 @@ class LeakIndex:
                           ("item_words", pa.int32())])
         return pa.array(found, pa.list_(kind))
 
-    def _candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """Window starts and items that share a key in some table."""
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """Texts, window starts and items that share a key in some table."""
         found = set()
         for factor, early, filter_, classes in self.tables if len(words) else ():
             place, key = _walk(words, np.arange(len(words)), factor, 0, early)
             near = np.flatnonzero(filter_[key >> np.uint64(44)])
-            for last, (keys, numbers) in classes.items():
+            for last, (keys, entries) in classes.items():
                 _, full = _walk(words, place[near], factor, early[-1] + 1, [last], key[near])
                 left, right = np.searchsorted(keys, full, "left"), np.searchsorted(keys, full, "right")
                 for i in np.flatnonzero(left < right):
-                    found.update((int(near[i]), numbers[k]) for k in range(left[i], right[i]))
+                    row = int(np.searchsorted(bounds, near[i], "right")) - 1
+                    found.update((row, max(int(bounds[row]), int(near[i]) - first), number)
+                                 for number, first in entries[left[i]: right[i]])
         return found
 
 
+def _starts(n_words: int) -> range:
+    """Where the walks over an item begin."""
+    return range(0, n_words - MIN_ITEM_WORDS + 1, _STRIDE)
+
+
 def _last_step(n_words: int) -> int:
     """The last sampled step for windows of about ``n_words``: near their end, rounded to classes."""
     return int(1.25 * MIN_ITEM_WORDS * 1.5 ** math.floor(math.log(n_words / MIN_ITEM_WORDS, 1.5) + 1e-9))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyframe.llm import language_id, quality, toxicity
-from tallyframe.llm.decontamination import leaks, passage_edits
+from tallyframe.llm.decontamination import MIN_SIMILARITY, TARGET_RECALL, LeakIndex, leaks, passage_edits
 
 from .rows import ODD_TEXTS, documents, made_up_text, made_up_words
 
@@ -126,3 +127,18 @@ def test_leaks_are_found_despite_edits(spark):
     assert all(i in found for i in want if i % 4 == 3)
     assert len(found) >= 0.95 * len(want)
     assert docs.where(F.size(leaks(F.col("text"), benchmark.where("false"))) > 0).count() == 0
+
+
+def test_passages_at_the_limit_of_similarity_reach_the_target_recall():
+    draw = random.Random(21)
+    items = [(i, made_up_text(draw.randint(12, 60), 300 + i)) for i in range(400)]
+    texts = []
+    for i, item in items:
+        passage = item.split()
+        for _ in range(len(passage) // 5):
+            at = draw.randrange(len(passage))
+            passage[at: at + draw.randint(0, 1)] = draw.choice([[], ["xx"]])
+        around = made_up_words(60, 9000 + i)
+        texts.append(" ".join(around[:30] + passage + around[30:]))
+    found = LeakIndex(items, MIN_SIMILARITY, TARGET_RECALL).search(pa.array(texts)).to_pylist()
+    assert sum(i in [m["item_id"] for m in f] for (i, _), f in zip(items, found)) >= TARGET_RECALL * len(items)
