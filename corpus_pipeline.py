@@ -20,8 +20,13 @@ from tallyframe.sources.tables import load_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter."""
+    """Drop documents whose language cannot be told: null texts and texts without a letter.
+
+    Without any labelled document no language is known, and only those texts go.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
 
 
