@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)``, works on every document its
 predecessor kept, and returns the documents that stay with all their columns;
-the last one returns the packed pieces. Rows that share an id stay or go together,
-and rows without an id are never removed as duplicates.
+the last one returns the packed pieces. The first stage gives each row a ``row_key`` of
+its own, by which copies are removed: ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -22,24 +22,27 @@ from tallyframe.sources.tables import load_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts and texts without a letter.
 
-    Without any labelled document no language is known, and only those texts go.
+    Without any labelled document no language is known, and only those texts go. Each row
+    gets its ``row_key``, which is fixed once the result is written.
     """
     model = language_id.fit(docs)
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_id.language(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
+    if model.languages:
+        known = language_id.language(F.col("text"), model)["lang"] != language_id.UNDETERMINED
+    else:
+        known = F.col("text").rlike(r"\p{L}")
+    return docs.where(known).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents with equal text, keep the one with the smallest id."""
-    copies = exact_dedup.content_groups(docs).where("doc_id <> keep_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of rows with equal text, keep one with the smallest id."""
+    copies = exact_dedup.content_groups(docs, key_column="row_key").where("not kept").select("row_key")
+    return docs.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    copies = simhash.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates, keep one row with the smallest id."""
+    copies = simhash.near_duplicate_groups(docs, key_column="row_key").where("not kept").select("row_key")
+    return docs.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          max_bits: int = MAX_BITS) -> DataFrame:
+                          max_bits: int = MAX_BITS, key_column: str | None = None) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
     Fingerprints that differ in at most ``max_bits`` bits are linked, and
@@ -32,23 +32,32 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     any other. Rows with a null id get a component but never name one, unless no
     other row has their fingerprint; such a component is null.
 
+    Where ids repeat or are missing, ``key_column`` names a number of each row's own. It is
+    returned as ``row_key``, with ``kept``: true on exactly one row of each component, one
+    with the smallest id (null ids come last).
+
     Equal fingerprints are merged first, so exact copies never meet in the search.
     Each distinct fingerprint is entered into ``2 ** (max_bits + 1) - 1`` tables
     under a masked copy of itself; the masks are built so that any two fingerprints
     within the radius agree on at least one of them, hence no link is missed.
     """
+    key = [] if key_column is None else ["row_key"]
     prints = checkpointed(
         docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                    F.coalesce(text_column, F.lit("")).alias("text"))
-        .mapInArrow(_fingerprint_rows, "doc_id long, print long"))
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+                    F.coalesce(text_column, F.lit("")).alias("text"),
+                    *[F.col(key_column).cast("long").alias(k) for k in key])
+        .mapInArrow(_fingerprint_rows, ", ".join(["doc_id long, print long", *[f"{k} long" for k in key]])))
+    first_row = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first_row")
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), *[first_row for _ in key])
     groups = connected_components(_links(distinct, max_bits), "print", "other").select(
         F.col("node").alias("print"), F.col("component").alias("root"))
     # Components are found over fingerprints; their name is the smallest document id.
     members = distinct.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    named = members.join(members.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return prints.join(named.select("print", "component_id"), "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    named = members.join(members.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), *[F.min("first_row")["row_key"].alias("kept_key") for _ in key]), "root")
+    return prints.join(named.select("print", "component_id", *["kept_key" for _ in key]), "print").select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id",
+        *key, *[(F.col("row_key") == F.col("kept_key")).alias("kept") for _ in key])
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -73,7 +82,9 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def _fingerprint_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = np.array([simhash(t.as_buffer().to_pybytes()) for t in batch.column(1)], np.uint64)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+        keys = batch.columns[2:]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), *keys],
+                                         ["doc_id", "print", *["row_key"] * len(keys)])
 
 
 def covering_masks(max_bits: int) -> list[int]:
