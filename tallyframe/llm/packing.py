@@ -20,6 +20,8 @@ from tallyframe.session import checkpointed
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
+# The vocabulary's one special token; its name in a text stands for its id.
+SPECIAL_TOKEN, SPECIAL_ID = "<|endoftext|>", 50256
 # Token ids of so many different words are kept in each Python worker.
 CACHED_WORDS = 400_000
 
@@ -31,7 +33,7 @@ def packed_pieces(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", t
     """Place every token of every document in a sequence of ``sequence_tokens``.
 
     A document is its text's tokens (byte-level BPE of the rank file at
-    ``ranks_path``; names of special tokens in a text are ordinary text) and one
+    ``ranks_path``; SPECIAL_TOKEN in a text is the one id SPECIAL_ID) and one
     closing id 0; null and empty texts are that id alone. A longer document is cut
     into full sequences and a remainder. Returns one row per piece: ``doc_id``,
     ``start`` (tokens of the document before it), ``length``, ``ids_crc32`` (of the
@@ -128,7 +130,17 @@ def _word_tokens(ranks_path: str) -> _WordTokens:
 
 
 def token_ids(text: str, words: _WordTokens) -> np.ndarray:
-    """The ids of a whole text.
+    """The ids of a whole text; what stands between special tokens is encoded by itself."""
+    first, *rest = text.split(SPECIAL_TOKEN)
+    ids = _ordinary_ids(first, words)
+    if rest:
+        special = np.array([SPECIAL_ID], "<u4")
+        ids = np.concatenate([ids, *chain.from_iterable((special, _ordinary_ids(part, words)) for part in rest)])
+    return ids
+
+
+def _ordinary_ids(text: str, words: _WordTokens) -> np.ndarray:
+    """The ids of a text without special tokens.
 
     No token reaches over a single space between two other characters except
     as its first character, so such a text is the sum of its words.

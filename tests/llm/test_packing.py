@@ -18,11 +18,10 @@ from .rows import ODD_TEXTS, documents, made_up_text
 
 def test_pieces_hold_all_tokens_once_and_fit(spark):
     draw = random.Random(4)
-    texts = ODD_TEXTS + ["<|endoftext|> a  b\n c", "don't 12 's  x ", " lead", "tail "]
+    texts = ODD_TEXTS + ["<|endoftext|> a  b\n c", "x <|endoftext|><|endoftext|>\ny<|endoftext|>", "don't 12 's  x ", " lead", "tail "]
     texts += [made_up_text(draw.randint(1, 900), i) for i in range(400)]
     rows = list(enumerate(texts))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = {doc: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4") for doc, text in rows}
 
     pieces, sequences = defaultdict(list), defaultdict(list)
