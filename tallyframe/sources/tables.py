@@ -23,9 +23,10 @@ _STREAM_SCHEMAS = {"ratings": RATINGS_SCHEMA, "game_orders": GAME_ORDERS_SCHEMA}
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """New files of table ``name`` below ``data_dir`` as a stream.
 
-    Every ``<name>.parquet`` in the folder, or up to three subfolders deep, is part of
+    Every ``<name>.parquet`` in the folder or any subfolder, however deep, is part of
     the table, whether it is one file or a folder of part files. New rows arrive as
-    new part files or as new subfolders (for example one per delivery).
+    new part files or as new subfolders (for example one per delivery). Files and
+    folders whose names begin with ``_`` or ``.`` count as unfinished and are not read.
     """
     reader = (
         spark.readStream.schema(_STREAM_SCHEMAS[name])
@@ -33,7 +34,8 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{{,*/,*/*/,*/*/*/}}{name}.parquet")
+    # The condition on the path selects files before any is opened.
+    return reader.parquet(data_dir).where(F.col("_metadata.file_path").rlike(rf"/{name}\.parquet(/|$)"))
 
 
 # SQL names under which SQL queries address these inputs.
