@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.words import mixed, pieces, split_words
+from tallyframe.llm.words import Words, mixed, pieces, rolling_hashes, split_words, text_bytes
 
 MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.95
-# Shorter items say too little to tell a leak from ordinary language.
+# Shorter items say too little to tell an edited copy from ordinary language; only their exact words are searched for.
 MIN_ITEM_WORDS = 8
 # Items that one pass over the documents searches for.
 ITEMS_PER_PASS = 10_000
@@ -26,9 +28,12 @@ _SAMPLED_WORDS = 3
 _STRIDE = 4
 _LEAK = "array<struct<item_id:long,first_word:long,edits:int,item_words:int>>"
 
-# Words are compared in lower case and without ASCII punctuation.
+# Words are compared in lower case and without punctuation.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[:128] = [ord(chr(i).lower()) if chr(i).isalnum() else 32 for i in range(128)]
+# Scripts written without spaces, where each character is a word, and punctuation beyond ASCII.
+_UNSPACED = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+             r"|[\x{A0}\x{A1}\x{AB}\x{B7}\x{BB}\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]")
 
 
 def leaks(text: Column, benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text",
@@ -38,8 +43,10 @@ def leaks(text: Column, benchmark: DataFrame, id_column: str = "item_id", text_c
     An item is contained if a passage differs from it in at most
     ``1 - min_similarity`` of the item's words (inserted, dropped or replaced).
     Each entry has ``item_id``, ``first_word`` (where the passage was found, counted
-    in words), ``edits`` and ``item_words``. Null texts contain nothing; items that
-    are null or shorter than MIN_ITEM_WORDS are not searched for.
+    in words), ``edits`` and ``item_words``. Items shorter than MIN_ITEM_WORDS are
+    contained only if all their words follow each other unchanged. In scripts written
+    without spaces each character counts as a word. Null texts contain nothing, and
+    items without a word are not searched for.
 
     The items are the query set: they are read in blocks of ITEMS_PER_PASS, and
     every text is searched for each block inside the scan, without a shuffle.
@@ -71,16 +78,26 @@ class LeakIndex:
         # The walk reads a word twice on average, so an edit spoils about one step in one.
         kept = min_similarity ** _SAMPLED_WORDS
         n_tables = math.ceil(math.log(1 - recall) / math.log(1 - kept)) if kept < 1 else 1
-        words = split_words(pa.array([t for _, t in items], pa.string()), _FOLD)
+        words = _words(pa.array([t for _, t in items], pa.string()))
         self.items = [(i, words.hashes[a:b].tolist()) for (i, _), a, b in zip(items, words.bounds, words.bounds[1:])
-                      if b - a >= MIN_ITEM_WORDS]
+                      if b > a]
+        self.short = self._short_items()
         draw = np.random.Generator(np.random.PCG64(7))
         self.tables = []
-        for _ in range(n_tables):
+        for _ in range(n_tables if any(len(item) >= MIN_ITEM_WORDS for _, item in self.items) else 0):
             factor = draw.integers(0, 2**64, dtype=np.uint64) | np.uint64(1)
             early = sorted(draw.choice(5, 2, replace=False).tolist())
             self.tables.append((factor, early, *self._keys(factor, early)))
 
+    def _short_items(self) -> dict[int, tuple[np.ndarray, list[list[int]]]]:
+        """For each length below MIN_ITEM_WORDS the sorted hashes of such items, and the items of each hash."""
+        by_length: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for number, (_, item) in enumerate(self.items):
+            if len(item) < MIN_ITEM_WORDS:
+                by_length[len(item)][int(rolling_hashes(np.array(item, np.uint64), len(item))[0])].append(number)
+        return {n: (np.array(sorted(found), np.uint64), [found[key] for key in sorted(found)])
+                for n, found in by_length.items()}
+
     def _keys(self, factor: np.uint64, early: list[int]):
         """Filter on the two early words, and for each window class the full keys and their items."""
         filter_, classes = np.zeros(1 << 20, bool), defaultdict(list)
@@ -99,8 +116,8 @@ class LeakIndex:
     def search(self, texts: pa.Array) -> pa.Array:
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for first, piece in pieces(texts) if self.items else ():
-            words = split_words(piece, _FOLD)
-            best: dict[tuple[int, int], tuple[int, int]] = {}
+            words = _words(piece)
+            best = {(row, number): (0, place) for row, place, number in self._exact(words.hashes, words.bounds)}
             for row, start, number in self._candidates(words.hashes, words.bounds):
                 item = self.items[number][1]
                 allowed = math.floor((1 - self.min_similarity) * len(item) + 1e-9)
@@ -120,6 +137,20 @@ class LeakIndex:
                           ("item_words", pa.int32())])
         return pa.array(found, pa.list_(kind))
 
+    def _exact(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Texts, first places and numbers of the short items they hold."""
+        for n, (keys, numbers) in self.short.items():
+            hashes = rolling_hashes(words, n)
+            entry = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            places = np.flatnonzero(keys[entry] == hashes)
+            rows = np.searchsorted(bounds, places, "right") - 1
+            inside = places + n <= bounds[rows + 1]
+            places, rows = places[inside], rows[inside]
+            _, first = np.unique(rows * len(keys) + entry[places], return_index=True)
+            for row, place in zip(rows[first].tolist(), places[first].tolist()):
+                for number in numbers[entry[place]]:
+                    yield row, place - int(bounds[row]), number
+
     def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """Texts, window starts and items that share a key in some table."""
         found = set()
@@ -136,6 +167,14 @@ class LeakIndex:
         return found
 
 
+def _words(texts: pa.Array) -> Words:
+    """Folded words of each text; characters of scripts written without spaces stand alone."""
+    data, _ = text_bytes(texts)
+    if len(data) and (data.max() >= 0xE0 or (data == 0xC2).any()):  # the first bytes of what the pattern looks for
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+    return split_words(texts, _FOLD)
+
+
 def _starts(n_words: int) -> range:
     """Where the walks over an item begin."""
     return range(0, n_words - MIN_ITEM_WORDS + 1, _STRIDE)

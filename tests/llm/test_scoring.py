@@ -142,3 +142,14 @@ def test_passages_at_the_limit_of_similarity_reach_the_target_recall():
         texts.append(" ".join(around[:30] + passage + around[30:]))
     found = LeakIndex(items, MIN_SIMILARITY, TARGET_RECALL).search(pa.array(texts)).to_pylist()
     assert sum(i in [m["item_id"] for m in f] for (i, _), f in zip(items, found)) >= TARGET_RECALL * len(items)
+
+
+def test_short_items_and_items_without_spaces_are_found():
+    items = [(1, "Who wrote Faust?"), (2, "水"), (3, "中国的首都是哪一座城市？它在哪里？"), (4, "เมืองหลวงของไทยคืออะไร"), (5, "?!"),
+             (6, "who wrote faust"), (7, "日本の首都")]
+    texts = ["So who wrote “Faust”, then", "so: who wrote Faust - and who wrote Faust", "who wrote", "Faust",
+             "问题：中国的首都是哪一座城市?它在那里？答案", "ถามว่าเมืองหลวงของไทยคืออะไรครับ", "日本の首都は東京", None, "", "河水。"]
+    found = LeakIndex(items, MIN_SIMILARITY, TARGET_RECALL).search(pa.array(texts)).to_pylist()
+    assert [[(m["item_id"], m["edits"]) for m in f] for f in found] == [
+        [(1, 0), (6, 0)], [(1, 0), (6, 0)], [], [], [(3, 1)], [(4, 0)], [(7, 0)], [], [], [(2, 0)]]
+    assert [m["first_word"] for f in (found[1], found[9]) for m in f] == [1, 1, 1]
