@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                     "samp small span strike strong sub sup time tt u var wbr img".split())
+# Elements whose text no reader sees as part of the page.
+_UNSEEN = frozenset("head script style noscript template svg math canvas iframe object audio video select "
+                    "textarea".split())
 # Elements that never hold the text of an article.
-_SKIPPED = frozenset("head script style noscript template svg math canvas iframe object audio video nav footer aside "
-                     "form button select textarea input dialog menu".split())
-_SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog menu menubar "
+_SKIPPED = _UNSEEN | frozenset("nav footer aside button input dialog menu".split())
+_SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog menu menubar "
                            "alert".split())
-# Words in class names and ids that mark menus, notices, adverts and comments.
+# All that a head can hold; anything else begins the body.
+_IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
+# Words in class names and ids that mark menus, notices, adverts and comments, unless the
+# element turns out to hold the article.
 _SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|"
     r"footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|"
     r"related|replies|respond|share|sharing|sidebar|signup|skip|social|sponsor(?:ed)?|subscribe|toolbar|widget)"
     r"(?=$|[\s_-])", re.I)
+_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond)(?=$|[\s_-])", re.I)
 # Elements that end an open paragraph.
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote center details div dl fieldset figcaption figure footer "
                             "form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
@@ -34,10 +40,13 @@ _ENDS_SIBLING = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("d
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skipped", "names", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: _Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: _Node | None, skipped: bool, names: str = "", form: bool = False):
+        self.tag, self.parent, self.names = tag, parent, names
+        # Forms and elements with a telling name may also be wrapped around the article.
+        self.doubtful = not skipped and (form or tag not in ("article", "main") and bool(_SKIPPED_NAMES.search(names)))
+        self.skipped = skipped or self.doubtful
         self.parts: list[str | _Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -54,13 +63,17 @@ class _Tree(HTMLParser):
         self.root = self.open = _Node("body", None, False)
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open.tag == "head" and tag not in _IN_HEAD and tag not in ("html", "head"):
+            self._end(("head",), ())
         if tag in ("html", "body"):
             return
         if tag in _ENDS_PARAGRAPH:
             self._end(("p",), ("table", "td", "th", "button", "article", "section", "div", "li"))
         elif tag in _ENDS_SIBLING:
             self._end(*_ENDS_SIBLING[tag])
-        node = _Node(tag, self.open, _is_skipped(tag, attrs, self.open))
+        names = " ".join(value for name, value in attrs if value and name in ("class", "id"))
+        form = tag == "form" or any(name == "role" and value and value.lower() == "form" for name, value in attrs)
+        node = _Node(tag, self.open, _is_skipped(tag, attrs, self.open), names, form)
         self.open.parts.append(node)
         if tag not in _VOID:
             self.open = node
@@ -74,6 +87,8 @@ class _Tree(HTMLParser):
         self._end((tag,), () if tag not in _INLINE else tuple(_ENDS_PARAGRAPH))
 
     def handle_data(self, data):
+        if self.open.tag == "head" and not data.isspace():
+            self._end(("head",), ())
         self.open.parts.append(data)
 
     def _end(self, tags, limits):
@@ -97,7 +112,6 @@ def _is_skipped(tag: str, attrs: list[tuple[str, str | None]], parent: _Node) ->
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
         if value and (name == "role" and value.lower() in _SKIPPED_ROLES
-                      or name in ("class", "id") and tag not in ("article", "main") and _SKIPPED_NAMES.search(value)
                       or name == "style" and re.search(r"display\s*:\s*none", value)):
             return True
     return False
@@ -116,6 +130,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _keep_wrappers(tree.root)
     order = [tree.root]
     for node in order:
         order.extend(node.children())
@@ -136,6 +151,38 @@ def main_text(html: str) -> str:
     return " ".join(_blocks(tree.root))
 
 
+def _keep_wrappers(root: _Node) -> None:
+    """Take back the skipping of doubtful elements that hold the article.
+
+    These are the ones around the longest ``article`` or ``main`` element, and those with
+    more than half of the page's text. Comments can be longer than their article, so
+    beside such an element their length says nothing.
+    """
+    order = [root]
+    for node in order:
+        order.extend(p for p in node.parts if isinstance(p, _Node) and p.tag not in _UNSEEN)
+    if not any(n.doubtful for n in order):
+        return
+    for node in reversed(order):
+        node.chars += sum(len(p) - p.count(" ") for p in node.parts if isinstance(p, str) and not p.isspace())
+        if node.parent is not None:
+            node.parent.chars += node.chars
+    hidden = set()  # below an element that is skipped for certain
+    for node in order:
+        if node.parent in hidden or node.skipped and not node.doubtful:
+            hidden.add(node)
+    articles = [n for n in order if n.tag in ("article", "main") and n.chars and n not in hidden
+                and not _COMMENTS.search(n.names)]
+    around = max(articles, key=lambda n: n.chars, default=None)
+    while around is not None:
+        if around.doubtful:
+            around.skipped = False
+        around = around.parent
+    for node in order:
+        if node.doubtful and 2 * node.chars > root.chars and not (articles and _COMMENTS.search(node.names)):
+            node.skipped = False
+
+
 def _count(order: list[_Node]) -> None:
     """Characters and tags of each element, all and inside links."""
     for node in reversed(order):

@@ -77,6 +77,23 @@ def test_main_text_leaves_out_the_rest(main, text):
     assert main_text(_page(main)) == text
 
 
+STORY = f"<h2>Flood</h2><p>{SENTENCE * 6}</p><p>{SENTENCE * 5}</p>"
+STORY_TEXT = f"Flood {SENTENCE * 11}".strip()
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>T</title><meta charset=utf-8><body><div>{STORY}</div></body></html>",
+    f"<html><head><title>T</title><style>p {{}}</style><div>{STORY}</div></html>",
+    _page(f"<form action=x><input type=hidden><div>{STORY}</div></form>"),
+    _page(f'<div class="content-sidebar-wrap"><div>{STORY}</div><div class="sidebar"><p>Other rivers</p></div></div>'),
+    _page(f'<div class="layout has-sidebar"><form id=f><article>{STORY}</article></form></div>'),
+    _page(f'<article>{STORY}</article><div class="comments-area">'
+          + f'<article class="comment-body"><p>{SENTENCE * 9}</p></article>' * 3 + "</div>"),
+])
+def test_elements_around_the_article_do_not_hide_it(page):
+    assert main_text(page) == STORY_TEXT
+
+
 def test_pages_without_markup_or_with_very_deep_markup(spark):
     pages = [(1, None), (2, ""), (3, "plain text"), (4, "<div>" * 3000 + "deep down"), (5, "<p>a &lt; b < c &unknown; <")]
     rows = spark.createDataFrame(pages, "page_id long, html string")
