@@ -25,7 +25,9 @@ _PREFIX_LETTERS = (4, 12)
 _CACHED_WORDS = 200_000
 # Share of toxic texts assumed to hold some misspelled form of a given term.
 _MISSPELLED = 0.005
-_QUOTE = re.compile(r"[\"“”„«»]")
+# Words that a quotation may span; a mark without a partner so near quotes nothing.
+_QUOTATION_WORDS = 60
+_QUOTE = re.compile(r"(\")|([“”„])|([«»])")
 _REPORTED = frozenset(
     "said says called calls wrote writes quoted quote reported reads word term phrase slur "
     "sagte nannte schrieb zitierte wort begriff dit appelé écrit cité mot terme dijo llamó escribió citó palabra".split())
@@ -140,6 +142,29 @@ def _bare(word: str) -> str:
     return word[a:b]
 
 
+def _told(words: list[str]) -> bytearray:
+    """For each word 1 if it stands in a quotation or just behind a word of reporting, else 0.
+
+    A quotation lies between two marks of one kind: one before a word and one behind a word.
+    """
+    told, opened = bytearray(len(words)), {}
+    for i, word in enumerate(words):
+        if word in _REPORTED:
+            for at in range(i + 1, min(i + 5, len(words))):
+                told[at] = 1
+        if word.isalnum():
+            continue
+        for mark in _QUOTE.finditer(word):
+            before, after = (any(map(str.isalnum, part)) for part in (word[:mark.start()], word[mark.end():]))
+            first = opened.get(mark.lastindex)
+            if first is not None and i - first <= _QUOTATION_WORDS and (before or not after):
+                told[first: i + 1] = b"\1" * (i + 1 - first)
+                del opened[mark.lastindex]
+            elif after or not before:
+                opened[mark.lastindex] = i
+    return told
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
         training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn lexicon and weights from a bounded sample of the labelled texts (label 1: toxic).
@@ -243,14 +268,11 @@ def text_score(text: str, hits: _Hits, model: ToxicityModel) -> float:
     words = text.lower().split()
     best = 0.0
     if any(map(hits.__getitem__, set(words))):
-        found, quoted = [], False
+        found, told = [], _told(words)
         for i, word in enumerate(words):
-            marks = len(_QUOTE.findall(word))
             hit = hits[word]
             if hit and (weight := model.weights.get(hit, 0.0)):
-                told = quoted or marks > 1 or not _REPORTED.isdisjoint(words[max(0, i - 4): i])
-                found.append((i, hit[0], weight * (QUOTED_WEIGHT if told else 1.0)))
-            quoted ^= marks % 2 == 1
+                found.append((i, hit[0], weight * (QUOTED_WEIGHT if told[i] else 1.0)))
         first = 0
         inside: Counter = Counter()
         for i, number, weight in found:

@@ -86,6 +86,16 @@ def test_scores_of_held_out_texts(spark):
     assert all(0 <= r.a < 0.7 and 0 <= r.b <= 1 for r in odd)
 
 
+def test_only_matched_marks_near_each_other_quote():
+    model = toxicity.ToxicityModel([toxicity.Term("zubbelwock", True)], {(0, 0): 8.0}, -2.0)
+    hits = toxicity._Hits(model.terms)
+    plain = toxicity.text_score("you zubbelwock", hits, model)
+    for text in ('a 5" pipe you zubbelwock', '"lo mi ka. you zubbelwock', '"lo ' + "mi " * 200 + 'zubbelwock ka"', '"lo" zubbelwock "mi"'):
+        assert toxicity.text_score(text, hits, model) == plain
+    for text in ('"zubbelwock"', '"you zubbelwock", lo', '"zubbelwock you"', "„lo zubbelwock“", "« zubbelwock »"):
+        assert toxicity.text_score(text, hits, model) < 0.6 < plain
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
