@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontamination, exact_dedup, html_text, language_id, packing, quality, simhash, substring_dedup, toxicity, warc
+from tallyframe.llm import decontamination, exact_dedup, html_text, language_id, packing, quality, simhash, substring_dedup, suffix_dedup, toxicity, warc
 from tallyframe.llm.sampling import fold_of
 from tallyframe.session import shared_folder
 from tallyframe.sources.tables import load_table
@@ -19,6 +19,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur more than once."""
+    kept = suffix_dedup.deduplicated(load_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.content_groups(load_table(spark, data_dir, "documents"))
 

@@ -120,3 +120,10 @@ def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         first = last
     return mixed(out)
 
+
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums from which any stretch is hashed: ``mixed((sums[end] - sums[start]) * back[start])``."""
+    short = len(data) <= PIECE_BYTES
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * (_POWERS if short else powers(_BASE, len(data)))[: len(data)], out=sums[1:])
+    return sums, _INVERSE_POWERS if short else powers(_INVERSE_BASE, len(data) + 1)
