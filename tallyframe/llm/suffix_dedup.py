@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.words import byte_sums, mixed, pieces, text_bytes
+from tallyframe.session import checkpointed
 
 MIN_BYTES = 200
 
@@ -59,24 +60,18 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = _texts(docs, id_column, text_column)
     cells = texts.mapInArrow(lambda batches: _cut_cells(batches, min_bytes), _CELLS)
     common = cells.groupBy("seed").agg(F.count("*").alias("cells")).where("cells > 1")
-    cells = cells.join(common.select("seed"), "seed")
+    cells = checkpointed(cells.join(common.select("seed"), "seed"))
     place = F.min(F.struct("doc_id", "version", "first", "size"))
     variants = cells.groupBy("seed", "digest").agg(F.count("*").alias("copies"), place.alias("place"))
     seeds = variants.groupBy("seed").agg(F.count("*").alias("variants"))
     variants = variants.join(seeds, "seed")
 
-    # One row per different cell, with its text read from one of its places.
-    cuts = variants.where("variants > 1").groupBy("place.doc_id", "place.version").agg(F.collect_list(
-        F.struct("seed", "digest", "copies", "variants", "place.first", "place.size")).alias("cuts"))
-    same = texts["doc_id"].eqNullSafe(cuts["doc_id"]) & (texts["version"] == cuts["version"])
-    # Rows repeated exactly would give each text several times.
-    strings = texts.join(cuts, same).select("text", F.explode("cuts").alias("cut")).select(
-        "cut.*", F.substring("text", F.col("cut.first").cast("int") + 1, F.col("cut.size") + min_bytes - 1).alias("string"),
-    ).dropDuplicates(["seed", "digest"])
-    few = strings.where(F.col("variants") <= _MOST_VARIANTS).select("seed", "digest", "copies", "string")
-    ranges = few.repartition("seed").sortWithinPartitions("seed").mapInArrow(
+    few = _strings(texts, variants.where((F.col("variants") > 1) & (F.col("variants") <= _MOST_VARIANTS)), min_bytes)
+    # A fixed number of partitions, as sorting suffixes costs far more than reading them.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = few.repartition(tasks, "seed").sortWithinPartitions("seed").mapInArrow(
         lambda batches: _compare_suffixes(batches, min_bytes), _RANGE)
-    many = _counted_windows(strings.where(F.col("variants") > _MOST_VARIANTS), min_bytes)
+    many = _counted_windows(_strings(texts, variants.where(F.col("variants") > _MOST_VARIANTS), min_bytes), min_bytes)
     alike = variants.where("variants = 1").select(
         "seed", "digest", F.lit(0).alias("low"), (F.col("place.size") - 1).alias("high"))
     found = ranges.unionByName(many).unionByName(alike)
@@ -85,6 +80,15 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         (F.col("first") + F.col("high") + min_bytes).alias("end"))
 
 
+def _strings(texts: DataFrame, variants: DataFrame, min_bytes: int) -> DataFrame:
+    """The text of each different cell, read from one of its places."""
+    cuts = variants.groupBy("place.doc_id", "place.version").agg(F.collect_list(
+        F.struct("seed", "digest", "copies", "place.first", "place.size")).alias("cuts"))
+    same = texts["doc_id"].eqNullSafe(cuts["doc_id"]) & (texts["version"] == cuts["version"])
+    return texts.join(cuts, same).select(texts["doc_id"], texts["version"], "text", "cuts").mapInArrow(
+        lambda batches: _cut_strings(batches, min_bytes), "seed long, digest long, copies long, string binary")
+
+
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text")).withColumn("version", F.xxhash64("text"))
@@ -118,6 +122,22 @@ def _cut_cells(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa
             ], ["doc_id", "version", "seed", "digest", "first", "size"])
 
 
+def _cut_strings(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    last = None
+    for batch in batches:
+        for row in range(batch.num_rows):
+            # Rows repeated exactly come one after the other; one gives all texts.
+            key = (batch.column(0)[row].as_py(), batch.column(1)[row].as_py())
+            if key == last:
+                continue
+            last, text, cuts = key, batch.column(2)[row].as_py(), batch.column(3)[row].values
+            first, size = cuts.field("first").to_numpy(), cuts.field("size").to_numpy()
+            strings = [text[a:b] for a, b in zip(first.tolist(), (first + size + min_bytes - 1).tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [*[cuts.field(name) for name in ("seed", "digest", "copies")], pa.array(strings, pa.binary())],
+                ["seed", "digest", "copies", "string"])
+
+
 def _smallest(values: np.ndarray, n: int) -> np.ndarray:
     """Smallest of every ``n`` consecutive values."""
     width = 1
