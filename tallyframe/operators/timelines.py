@@ -93,7 +93,9 @@ def rating_bursts(ratings: DataFrame, penalty: float = 20.0) -> DataFrame:
     number: Column = F.datediff("day", F.lit(first).cast("date"))
     series = daily.select("movie_id", number.alias("day"), "count", F.lit(first).cast("date").alias("first_day"),
                           (F.datediff(F.lit(last).cast("date"), F.lit(first).cast("date")) + 1).alias("days"))
-    changes = series.groupBy("movie_id").applyInPandas(
+    # A fixed number of tasks: the series are small, but cutting them takes time.
+    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = series.repartition(tasks, "movie_id").groupBy("movie_id").applyInPandas(
         lambda rows: _changes(rows, penalty),
         "movie_id long, first_day date, day int, rate_before double, rate_after double")
     return changes.select("movie_id", F.date_add("first_day", F.col("day")).alias("changed_on"), "rate_before", "rate_after")
