@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.spelling import normalized
-from tallyframe.functions.text import decimal_value
+from tallyframe.functions.text import decimal_value, parse_once
 from tallyframe.session import checkpointed
 
 # Turns before a move in which preparing orders are looked for; also the longest pattern.
@@ -20,7 +20,7 @@ TURNS_BEFORE = 3
 
 def _moves(orders: DataFrame) -> DataFrame:
     """Moves between two named provinces with their outcome, repeated rows included."""
-    return orders.select(*[normalized(F.col(c)).alias(c) for c in ("unit_order", "location", "target", "success")]).where(
+    return parse_once(orders.select(*[normalized(F.col(c)).alias(c) for c in ("unit_order", "location", "target", "success")])).where(
         (F.col("unit_order") == "move") & (F.col("location") != "") & (F.col("target") != ""))
 
 
@@ -92,11 +92,11 @@ def order_patterns(orders: DataFrame) -> DataFrame:
     """
     unit = ["game_id", "unit_id"]
     kind = F.col("unit_order")
-    turns = orders.select(
+    turns = parse_once(orders.select(
         decimal_value(normalized(F.col("game_id"))).alias("game_id"), normalized(F.col("unit_id")).alias("unit_id"),
         decimal_value(normalized(F.col("turn_num"))).alias("turn_num"), normalized(kind).alias("unit_order"),
         (normalized(F.col("success")) == "1").alias("ok"),
-    ).where("game_id is not null and turn_num is not null").groupBy(*unit, "turn_num").agg(
+    )).where("game_id is not null and turn_num is not null").groupBy(*unit, "turn_num").agg(
         F.collect_set("unit_order").alias("kinds"), F.max(kind == "move").alias("moved"),
         F.max((kind == "move") & F.coalesce("ok", F.lit(False))).alias("succeeded"))
     # One row per turn of a unit, so a window holds as many rows as a game has turns.

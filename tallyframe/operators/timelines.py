@@ -129,12 +129,13 @@ def best_stretches(counts: np.ndarray, penalty: float) -> np.ndarray:
         d = places[i] - places[open_limits]
         upto = cost[open_limits] - c * np.log(np.maximum(c, 1) / d)
         # Sums that differ by rounding only are equal.
-        slack = 1e-9 * (1 + abs(upto.min()))
-        best = np.flatnonzero(upto <= upto.min() + slack)
-        best = best[stretches[open_limits[best]] == stretches[open_limits[best]].min()]
-        chosen = open_limits[best[0]] if len(best) == 1 else min(
-            open_limits[best], key=lambda limit: tuple(_limits(previous, limit)))
-        cost[i], stretches[i], previous[i] = upto.min() + penalty, stretches[chosen] + 1, chosen
+        lowest = upto.min()
+        slack = 1e-9 * (1 + abs(lowest))
+        best = open_limits[upto <= lowest + slack]
+        if len(best) > 1:
+            best = best[stretches[best] == stretches[best].min()]
+        chosen = best[0] if len(best) == 1 else min(best, key=lambda limit: tuple(_limits(previous, limit)))
+        cost[i], stretches[i], previous[i] = lowest + penalty, stretches[chosen] + 1, chosen
         open_limits = np.append(open_limits[upto <= cost[i] + slack], i)
     return places[[*_limits(previous, len(places) - 1)]]
 

@@ -27,6 +27,8 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
     the table, whether it is one file or a folder of part files. New rows arrive as
     new part files or as new subfolders (for example one per delivery). Files and
     folders whose names begin with ``_`` or ``.`` count as unfinished and are not read.
+    ``max_files`` limits the new files per batch; files of other tables below the folder
+    are not opened, but count towards it, so they cost batches without rows.
     """
     reader = (
         spark.readStream.schema(_STREAM_SCHEMAS[name])
