@@ -30,6 +30,8 @@ _SKIPPED_NAMES = re.compile(
     r"related|replies|respond|share|sharing|sidebar|signup|skip|social|sponsor(?:ed)?|subscribe|toolbar|widget)"
     r"(?=$|[\s_-])", re.I)
 _COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond)(?=$|[\s_-])", re.I)
+# An element with so many links and hardly any other text is a menu.
+_MENU_LINKS = 3
 # Elements that end an open paragraph.
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote center details div dl fieldset figcaption figure footer "
                             "form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
@@ -122,10 +124,11 @@ def main_text(html: str) -> str:
 
     Every element gets a density: its characters per tag, lowered where much of
     the text is links. The element whose children's densities sum to the most is
-    the core of the text. If an ``article`` or ``main`` element holds it, that is the
-    article. Otherwise the lowest density on the path from the core up to the body is
+    the core of the text. The lowest density on the path from the core up to the body is
     the threshold, and what stands beside the path belongs to the text if it is at
-    least that dense.
+    least that dense. ``article`` and ``main`` elements are hints only: short parts of the one
+    that holds the core stay without being dense, and what stands outside it must be, or
+    hold, another such element. Lists that are mostly links go wherever they stand.
     """
     tree = _Tree()
     tree.feed(html)
@@ -140,17 +143,33 @@ def main_text(html: str) -> str:
     path = [core]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    holders = [n for n in path if n.tag in ("article", "main")]
-    if holders:
-        return " ".join(_blocks(holders[-1]))
     threshold = min(n.density for n in path)
-    for node, above in zip(path, path[1:]):
+    marked = [i for i, n in enumerate(path) if n.tag in ("article", "main")]
+    holder = marked[-1] if marked else -1
+    for place, (node, above) in enumerate(zip(path, path[1:])):
         for beside in above.children():
-            if beside is not node and beside.tag not in _INLINE and beside.density < threshold:
-                beside.skipped = True
+            if beside is node or place < holder or beside.tag in _INLINE and holder < 0:
+                continue
+            beside.skipped = (beside.density if holder < 0 else _densest_article(beside)) < threshold
+        if place >= holder >= 0:  # text that stands around the article without an element of its own
+            above.parts = [p for p in above.parts if isinstance(p, _Node)]
+    for node in order:
+        if node.tag not in _INLINE and node.link_tags >= _MENU_LINKS and 5 * node.link_chars > 4 * node.chars:
+            node.skipped = True
     return " ".join(_blocks(tree.root))
 
 
+def _densest_article(top: _Node) -> float:
+    """Density of the densest ``article`` or ``main`` element in an element, itself included."""
+    found, todo = -1.0, [top]
+    while todo:
+        node = todo.pop()
+        if node.tag in ("article", "main"):
+            found = max(found, node.density)
+        todo += node.children()
+    return found
+
+
 def _keep_wrappers(root: _Node) -> None:
     """Take back the skipping of doubtful elements that hold the article.
 

@@ -94,6 +94,22 @@ def test_elements_around_the_article_do_not_hide_it(page):
     assert main_text(page) == STORY_TEXT
 
 
+LINKS = "".join(f"<li><a href=/{i}>Part {i} of the series</a>" for i in range(12))
+
+
+@pytest.mark.parametrize("main, text", [
+    (f"<article>{STORY}</article><article>{STORY}</article>", f"{STORY_TEXT} {STORY_TEXT}"),
+    (f"<div><article>{STORY}</article></div><div><article><p>{SENTENCE * 4}</p></article></div>", f"{STORY_TEXT} {SENTENCE * 4}".strip()),
+    (f"<main><ul>{LINKS}</ul><div>{STORY}</div></main>", STORY_TEXT),
+    (f"<main>{STORY}<ul>{LINKS}</ul></main>", STORY_TEXT),
+    (f"<div><ul>{LINKS}</ul><div>{STORY}</div></div>", STORY_TEXT),
+    (f"<article><div>{STORY}</div><p>By <a href=x>A. Writer</a></p></article>", f"{STORY_TEXT} By A. Writer"),
+    (f"<main><article>{STORY}</article></main><div><p>Sunny today.</p></div>", STORY_TEXT),
+])
+def test_density_decides_and_article_tags_only_help(main, text):
+    assert main_text(_page(main)) == text
+
+
 def test_pages_without_markup_or_with_very_deep_markup(spark):
     pages = [(1, None), (2, ""), (3, "plain text"), (4, "<div>" * 3000 + "deep down"), (5, "<p>a &lt; b < c &unknown; <")]
     rows = spark.createDataFrame(pages, "page_id long, html string")
