@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ MIN_BYTES = 200
 
 # Length of the strings by which equal windows find each other.
 _SEED_BYTES = 32
-# Texts around one seed that are sorted in one task; seeds with more go by window.
+# Different texts around one seed that are sorted together; seeds with more are dealt out in parts.
 _MOST_VARIANTS = 1000
 # Bytes whose suffixes are sorted together; names of triples must fit in 21 bits.
 _SORTED_BYTES = 1 << 21
@@ -54,8 +55,8 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     a seed meet in one task, which sorts all their suffixes by the difference-cover
     algorithm (:func:`suffix_order`) and compares the first bytes of neighbours. Equal
     cells are one text with a number of copies. A seed with over a thousand different
-    texts, as in large groups of near copies, would overload its task: its strings are
-    counted one by one over the whole cluster instead, by a 128-bit hash.
+    texts, as in large groups of near copies, is dealt out in parts; strings that are
+    unique in their part are then looked up in the others by a 128-bit hash.
     """
     texts = _texts(docs, id_column, text_column)
     cells = texts.mapInArrow(lambda batches: _cut_cells(batches, min_bytes), _CELLS)
@@ -66,15 +67,16 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     seeds = variants.groupBy("seed").agg(F.count("*").alias("variants"))
     variants = variants.join(seeds, "seed")
 
-    few = _strings(texts, variants.where((F.col("variants") > 1) & (F.col("variants") <= _MOST_VARIANTS)), min_bytes)
+    parts = F.ceil(F.col("variants") / _MOST_VARIANTS)
+    strings = _strings(texts, variants.where("variants > 1").withColumn("parts", parts), min_bytes)
     # A fixed number of partitions, as sorting suffixes costs far more than reading them.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = few.repartition(tasks, "seed").sortWithinPartitions("seed").mapInArrow(
-        lambda batches: _compare_suffixes(batches, min_bytes), _RANGE)
-    many = _counted_windows(_strings(texts, variants.where(F.col("variants") > _MOST_VARIANTS), min_bytes), min_bytes)
+    strings = strings.repartition(tasks, "seed", "part").sortWithinPartitions("seed", "part")
+    ranges = strings.mapInArrow(lambda batches: _compare_suffixes(batches, min_bytes), _RANGE)
+    across = _ranges_across_parts(strings.where("parts > 1"), min_bytes)
     alike = variants.where("variants = 1").select(
         "seed", "digest", F.lit(0).alias("low"), (F.col("place.size") - 1).alias("high"))
-    found = ranges.unionByName(many).unionByName(alike)
+    found = ranges.unionByName(across).unionByName(alike)
     return cells.join(found, ["seed", "digest"]).select(
         "doc_id", "version", (F.col("first") + F.col("low")).alias("start"),
         (F.col("first") + F.col("high") + min_bytes).alias("end"))
@@ -83,10 +85,11 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def _strings(texts: DataFrame, variants: DataFrame, min_bytes: int) -> DataFrame:
     """The text of each different cell, read from one of its places."""
     cuts = variants.groupBy("place.doc_id", "place.version").agg(F.collect_list(
-        F.struct("seed", "digest", "copies", "place.first", "place.size")).alias("cuts"))
+        F.struct("seed", "digest", "copies", "parts", F.pmod("digest", "parts").alias("part"), "place.first", "place.size"),
+    ).alias("cuts"))
     same = texts["doc_id"].eqNullSafe(cuts["doc_id"]) & (texts["version"] == cuts["version"])
     return texts.join(cuts, same).select(texts["doc_id"], texts["version"], "text", "cuts").mapInArrow(
-        lambda batches: _cut_strings(batches, min_bytes), "seed long, digest long, copies long, string binary")
+        lambda batches: _cut_strings(batches, min_bytes), "seed long, digest long, copies long, parts long, part long, string binary")
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -133,9 +136,9 @@ def _cut_strings(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[
             last, text, cuts = key, batch.column(2)[row].as_py(), batch.column(3)[row].values
             first, size = cuts.field("first").to_numpy(), cuts.field("size").to_numpy()
             strings = [text[a:b] for a, b in zip(first.tolist(), (first + size + min_bytes - 1).tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [*[cuts.field(name) for name in ("seed", "digest", "copies")], pa.array(strings, pa.binary())],
-                ["seed", "digest", "copies", "string"])
+            names = ["seed", "digest", "copies", "parts", "part"]
+            yield pa.RecordBatch.from_arrays([*[cuts.field(name) for name in names], pa.array(strings, pa.binary())],
+                                             [*names, "string"])
 
 
 def _smallest(values: np.ndarray, n: int) -> np.ndarray:
@@ -245,27 +248,47 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, int]:
     return numbers, int(steps[-1]) + 1
 
 
-def _counted_windows(strings: DataFrame, min_bytes: int) -> DataFrame:
-    """The same ranges for cells of which too many share a seed."""
-    windows = strings.select("seed", "digest", "copies", "string").mapInArrow(
-        lambda batches: _hash_windows(batches, min_bytes), "seed long, digest long, copies long, at int, window long")
-    repeated = windows.groupBy("seed", "window").agg(F.sum("copies").alias("times")).where("times > 1")
-    return windows.join(repeated, ["seed", "window"]).groupBy("seed", "digest").agg(
+def _ranges_across_parts(strings: DataFrame, min_bytes: int) -> DataFrame:
+    """The same ranges for strings that are unique in their part but occur in another part of the seed."""
+    windows = strings.mapInArrow(lambda batches: _hash_windows(batches, min_bytes),
+                                 "seed long, window long, times long, digest long, at int")
+    repeated = windows.groupBy("seed", "window").agg(F.sum("times").alias("times")).where("times > 1").drop("times")
+    return windows.where("digest is not null").join(repeated, ["seed", "window"]).groupBy("seed", "digest").agg(
         F.min("at").alias("low"), F.max("at").alias("high"))
 
 
 def _hash_windows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Each different string once; with its cell and place if nothing here covers it."""
     for batch in batches:
         for row, texts in pieces(batch.column("string")):
             data, offsets = text_bytes(texts)
             sums, back = byte_sums(data)
-            cell = np.repeat(np.arange(len(texts)), np.diff(offsets) - min_bytes + 1)
-            at = np.arange(len(cell)) - (offsets[:-1] - np.arange(len(texts)) * (min_bytes - 1))[cell]
+            sizes = np.diff(offsets) - min_bytes + 1
+            first = np.cumsum(sizes) - sizes
+            cell = np.repeat(np.arange(len(texts)), sizes)
+            at = np.arange(len(cell)) - first[cell]
             start = offsets[cell] + at
             hashes = mixed((sums[start + min_bytes] - sums[start]) * back[start])
-            rows = batch.slice(row, len(texts)).select(["seed", "digest", "copies"]).take(pa.array(cell))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64))],
-                                             ["seed", "digest", "copies", "at", "window"])
+            cells = batch.slice(row, len(texts))
+            copies = cells.column("copies").to_numpy()[cell]
+            seeds = cells.column("seed").to_numpy()[cell]
+
+            order = np.lexsort((hashes, seeds))
+            fresh = np.append(True, (hashes[order[1:]] != hashes[order[:-1]]) | (seeds[order[1:]] != seeds[order[:-1]]))
+            heads = np.flatnonzero(fresh)
+            times = np.add.reduceat(copies[order], heads)
+            repeated = np.zeros(len(cell), bool)
+            repeated[order] = np.repeat(times > 1, np.diff(np.append(heads, len(order))))
+            # What lies between the first and the last repeated string of a cell is covered.
+            low = np.minimum.reduceat(np.where(repeated, at, len(data)), first)[cell]
+            high = np.maximum.reduceat(np.where(repeated, at, -1), first)[cell]
+            one = order[heads]
+            is_open = pa.array((at[one] < low[one]) | (at[one] > high[one]))
+            digests = cells.column("digest").take(pa.array(cell[one]))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(seeds[one]), pa.array(hashes[one].view(np.int64)), pa.array(times),
+                pc.if_else(is_open, digests, pa.scalar(None, pa.int64())), pa.array(at[one].astype(np.int32)),
+            ], ["seed", "window", "times", "digest", "at"])
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
