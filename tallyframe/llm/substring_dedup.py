@@ -128,11 +128,13 @@ def _smallest(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _match_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that an earlier entry of the same seed holds; entries come in text order.
+    """Windows of which the first occurrence lies elsewhere; entries come in text order.
 
-    Of the seed that a batch ends in, the distinct windows so far are carried on.
+    A row that is repeated exactly has its first occurrences at its own places, so it is no
+    copy of itself, however its blocks cut it. Of the seed that a batch ends in, the distinct
+    windows so far are carried on with the place of each.
     """
-    open_seed, seen, last = None, np.zeros(0, np.uint64), None
+    open_seed, seen, seen_places = None, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -146,20 +148,24 @@ def _match_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         counts = np.diff(offsets)
         row = np.repeat(np.arange(len(seeds)), counts)
         keys = mixed(seeds.view(np.uint64)[row] ^ mixed(data))
+        ids = batch.column("doc_id")
+        owner = mixed(pc.fill_null(ids, -1).to_numpy().view(np.uint64) + ids.is_null().to_numpy(zero_copy_only=False))
+        place = mixed((at[row] + np.arange(len(row)) - offsets[row]).view(np.uint64) ^ owner[row])
         order = np.argsort(keys, kind="stable")
-        found = np.zeros(len(keys), bool)
-        found[order[1:]] = keys[order[1:]] == keys[order[:-1]]
+        heads = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
+        distinct, first = keys[order[heads]], place[order[heads]]
         if seeds[0] == open_seed:
-            found |= np.isin(keys, seen)
-        # A row that is repeated exactly is the same text, not a copy of it.
-        ids = batch.column("doc_id")
-        same = np.zeros(len(seeds), bool)
-        same[1:] = (seeds[1:] == seeds[:-1]) & (at[1:] == at[:-1]) & _equal_neighbours(ids)
-        same[0] = last == (seeds[0], at[0], ids[0].as_py())
-        found &= ~same[row]
-        mine = keys[seeds[row] == seeds[-1]]
-        seen = np.union1d(seen, mine) if seeds[-1] == open_seed else np.unique(mine)
-        open_seed, last = seeds[-1], (seeds[-1], at[-1], ids[-1].as_py())
+            earlier = np.minimum(np.searchsorted(seen, distinct), len(seen) - 1)
+            first = np.where(seen[earlier] == distinct, seen_places[earlier], first)
+        found = np.zeros(len(keys), bool)
+        found[order] = place[order] != np.repeat(first, np.diff(np.append(heads, len(order))))
+
+        mine = seeds[row[order[heads]]] == seeds[-1]
+        if seeds[-1] != open_seed:
+            seen, seen_places = seen[:0], seen_places[:0]
+        seen, kept = np.unique(np.append(seen, distinct[mine]), return_index=True)
+        seen_places = np.append(seen_places, first[mine])[kept]
+        open_seed = seeds[-1]
 
         hit = np.flatnonzero(found)
         fresh = np.ones(len(hit), bool)
@@ -170,12 +176,6 @@ def _match_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _factors(batch.take(pa.array(row[first])), lengths, first - offsets[row[first]])
 
 
-def _equal_neighbours(ids: pa.Array) -> np.ndarray:
-    a, b = ids.slice(1), ids.slice(0, len(ids) - 1)
-    both_null = pc.and_(pc.is_null(a), pc.is_null(b))
-    return pc.or_(pc.fill_null(pc.equal(a, b), False), both_null).to_numpy(zero_copy_only=False)
-
-
 def _window_bytes(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Window hashes of all entries, and where those of each entry begin."""
     offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset: packed.offset + len(packed) + 1]
