@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
 
@@ -18,8 +17,10 @@ from tallyframe.llm.words import Words, mixed, pieces, rolling_hashes, split_wor
 
 MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.95
-# Shorter items say too little to tell an edited copy from ordinary language; only their exact words are searched for.
+# The walk needs so many words to meet again after an edit.
 MIN_ITEM_WORDS = 8
+# Shorter items are also cut into one piece more than they may have edits, so one piece stays whole.
+PIECED_BELOW = 12
 # Items that one pass over the documents searches for.
 ITEMS_PER_PASS = 10_000
 
@@ -43,8 +44,8 @@ def leaks(text: Column, benchmark: DataFrame, id_column: str = "item_id", text_c
     An item is contained if a passage differs from it in at most
     ``1 - min_similarity`` of the item's words (inserted, dropped or replaced).
     Each entry has ``item_id``, ``first_word`` (where the passage was found, counted
-    in words), ``edits`` and ``item_words``. Items shorter than MIN_ITEM_WORDS are
-    contained only if all their words follow each other unchanged. In scripts written
+    in words), ``edits`` and ``item_words``. Items shorter than five words allow no edit
+    at the default similarity. In scripts written
     without spaces each character counts as a word. Null texts contain nothing, and
     items without a word are not searched for.
 
@@ -81,7 +82,7 @@ class LeakIndex:
         words = _words(pa.array([t for _, t in items], pa.string()))
         self.items = [(i, words.hashes[a:b].tolist()) for (i, _), a, b in zip(items, words.bounds, words.bounds[1:])
                       if b > a]
-        self.short = self._short_items()
+        self.pieces = self._pieces()
         draw = np.random.Generator(np.random.PCG64(7))
         self.tables = []
         for _ in range(n_tables if any(len(item) >= MIN_ITEM_WORDS for _, item in self.items) else 0):
@@ -89,12 +90,18 @@ class LeakIndex:
             early = sorted(draw.choice(5, 2, replace=False).tolist())
             self.tables.append((factor, early, *self._keys(factor, early)))
 
-    def _short_items(self) -> dict[int, tuple[np.ndarray, list[list[int]]]]:
-        """For each length below MIN_ITEM_WORDS the sorted hashes of such items, and the items of each hash."""
-        by_length: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+    def _allowed(self, item: list[int]) -> int:
+        return math.floor((1 - self.min_similarity) * len(item) + 1e-9)
+
+    def _pieces(self) -> dict[int, tuple[np.ndarray, list[list[tuple[int, int]]]]]:
+        """For each length of piece the sorted hashes of short items' pieces, and the item and place of each."""
+        by_length: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for number, (_, item) in enumerate(self.items):
-            if len(item) < MIN_ITEM_WORDS:
-                by_length[len(item)][int(rolling_hashes(np.array(item, np.uint64), len(item))[0])].append(number)
+            if len(item) < PIECED_BELOW:
+                limits = np.linspace(0, len(item), self._allowed(item) + 2).astype(int).tolist()
+                for a, b in zip(limits, limits[1:]):
+                    if a < b:
+                        by_length[b - a][int(rolling_hashes(np.array(item[a:b], np.uint64), b - a)[0])].append((number, a))
         return {n: (np.array(sorted(found), np.uint64), [found[key] for key in sorted(found)])
                 for n, found in by_length.items()}
 
@@ -117,10 +124,10 @@ class LeakIndex:
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for first, piece in pieces(texts) if self.items else ():
             words = _words(piece)
-            best = {(row, number): (0, place) for row, place, number in self._exact(words.hashes, words.bounds)}
-            for row, start, number in self._candidates(words.hashes, words.bounds):
+            best: dict[tuple[int, int], tuple[int, int]] = {}
+            for row, start, number in self._candidates(words.hashes, words.bounds) | self._whole_pieces(words.hashes, words.bounds):
                 item = self.items[number][1]
-                allowed = math.floor((1 - self.min_similarity) * len(item) + 1e-9)
+                allowed = self._allowed(item)
                 a = max(int(words.bounds[row]), start - allowed)
                 window = words.hashes[a: min(int(words.bounds[row + 1]), start + len(item) + allowed)].tolist()
                 # Each edit changes one word at most, so enough words must be there at all.
@@ -137,19 +144,18 @@ class LeakIndex:
                           ("item_words", pa.int32())])
         return pa.array(found, pa.list_(kind))
 
-    def _exact(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Texts, first places and numbers of the short items they hold."""
-        for n, (keys, numbers) in self.short.items():
+    def _whole_pieces(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """Texts, window starts and items of which a piece is there unchanged."""
+        found = set()
+        for n, (keys, entries) in self.pieces.items():
             hashes = rolling_hashes(words, n)
             entry = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
             places = np.flatnonzero(keys[entry] == hashes)
             rows = np.searchsorted(bounds, places, "right") - 1
             inside = places + n <= bounds[rows + 1]
-            places, rows = places[inside], rows[inside]
-            _, first = np.unique(rows * len(keys) + entry[places], return_index=True)
-            for row, place in zip(rows[first].tolist(), places[first].tolist()):
-                for number in numbers[entry[place]]:
-                    yield row, place - int(bounds[row]), number
+            for row, place in zip(rows[inside].tolist(), places[inside].tolist()):
+                found.update((row, max(int(bounds[row]), place - first), number) for number, first in entries[entry[place]])
+        return found
 
     def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """Texts, window starts and items that share a key in some table."""

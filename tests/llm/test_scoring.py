@@ -139,6 +139,23 @@ def test_leaks_are_found_despite_edits(spark):
     assert docs.where(F.size(leaks(F.col("text"), benchmark.where("false"))) > 0).count() == 0
 
 
+def test_edited_items_of_every_length_are_found():
+    """As many edits as an item allows, each changing it; short texts around the passage are made up."""
+    draw = random.Random(12)
+    for shortest, longest in ((5, 7), (8, 11), (12, 30)):
+        items = [(i, " ".join(f"{w}{j}" for j, w in enumerate(made_up_words(draw.randint(shortest, longest), 300 + i)))) for i in range(300)]
+        texts = []
+        for _, item in items:
+            words = item.split()
+            for at in draw.sample(range(len(words)), len(words) // 5):
+                words[at] = draw.choice(["", "changed", f"{words[at]} added"])
+            texts.append(" ".join([made_up_text(20, 1), *words, made_up_text(20, 2)]))
+        found = LeakIndex(items, MIN_SIMILARITY, TARGET_RECALL).search(pa.array(texts)).to_pylist()
+        hits = sum(i in [leak["item_id"] for leak in leaks_] for i, leaks_ in enumerate(found))
+        assert hits >= (300 if longest < 12 else 0.95 * 300), (shortest, hits)
+        assert sum(map(len, found)) == hits
+
+
 def test_passages_at_the_limit_of_similarity_reach_the_target_recall():
     draw = random.Random(21)
     items = [(i, made_up_text(draw.randint(12, 60), 300 + i)) for i in range(400)]
