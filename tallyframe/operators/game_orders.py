@@ -183,15 +183,22 @@ def unit_order_sequences(orders: DataFrame) -> DataFrame:
     game = unquoted_pair(F.col("game_id"))
     turn = unquoted_pair(F.col("turn_num"))
     columns = ["turn_num", "unit_order", "location", "target", "succeeded"]
-    in_order = Window.partitionBy("game_id", "unit_id").orderBy(*columns)
-    return orders.select(
+    steps = orders.select(
         F.when(is_decimal(game), game.try_cast("bigint")).alias("game_id"),
         unquoted_pair(F.col("unit_id")).alias("unit_id"),
         F.when(is_decimal(turn), turn.try_cast("int")).alias("turn_num"),
         *[unquoted_pair(F.col(c)).alias(c) for c in columns[1:4]],
         (unquoted_pair(F.col("success")) == "1").alias("succeeded"),
-    ).where(F.col("game_id").isNotNull() & F.col("turn_num").isNotNull()).select(
-        "game_id", "unit_id", F.row_number().over(in_order).alias("step"), *columns)
+    ).where(F.col("game_id").isNotNull() & F.col("turn_num").isNotNull())
+    # Orders are numbered inside one turn; a small table carries the number of orders in earlier turns.
+    earlier = Window.partitionBy("game_id", "unit_id").orderBy("turn_num").rowsBetween(Window.unboundedPreceding, -1)
+    turns = steps.groupBy("game_id", "unit_id", "turn_num").agg(F.count("*").alias("_orders")).select(
+        F.col("game_id").alias("_game"), F.col("unit_id").alias("_unit"), F.col("turn_num").alias("_turn"),
+        F.coalesce(F.sum("_orders").over(earlier), F.lit(0)).alias("_before"))
+    in_turn = Window.partitionBy("game_id", "unit_id", "turn_num").orderBy(*columns[1:])
+    return steps.withColumn("_step", F.row_number().over(in_turn)).join(
+        turns, (F.col("game_id") == F.col("_game")) & F.col("unit_id").eqNullSafe(F.col("_unit")) & (F.col("turn_num") == F.col("_turn"))
+    ).select("game_id", "unit_id", (F.col("_before") + F.col("_step")).cast("int").alias("step"), *columns)
 
 
 def contested_provinces(orders: DataFrame) -> DataFrame:

@@ -12,6 +12,27 @@ from tallyframe.sinks import text as text_sink
 from tallyframe.sources import order_lines
 
 
+def publish_clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean, typed orders table from the raw CSV lines.
+
+    The orders go to ``<out>/orders``; of lines with equal values the first is kept. Every
+    other line goes to ``<out>/rejected`` with its number, original text and reason.
+    """
+    (lines,) = tables(spark, data_dir, "order_lines")
+    path = output_folder(spark, data_dir, "clean_orders", out_dir)
+    judged = computed_once(order_lines.judged_orders(lines).withColumn("_row", F.monotonically_increasing_id()))
+    values = [c for c in judged.columns if c not in ("line_no", "line", "rejection", "_row")]
+    # Counting equal lines before the shuffle keeps a line repeated very often out of one task.
+    first = computed_once(judged.where("rejection is null").groupBy(*values).agg(
+        F.min(F.struct("line_no", "_row")).alias("_first")).select("_first.*", *values))
+    judged.join(first.select("_row"), "_row", "left_anti").select(
+        "line_no", "line", F.coalesce("rejection", F.lit("repeated")).alias("reason")).write.mode("overwrite").parquet(
+        f"{path}/rejected")
+    clean = first.drop("_row")
+    clean.write.mode("overwrite").parquet(f"{path}/orders")
+    return spark.read.schema(clean.schema).parquet(f"{path}/orders")
+
+
 def filter_by_target(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET_QUOTED) -> DataFrame:
     """Orders whose stored target equals ``target`` exactly."""
     (orders,) = tables(spark, data_dir, "game_orders")
@@ -319,3 +340,20 @@ SELECT target AS province, count(DISTINCT CASE WHEN met THEN (game, turn) END) A
        avg(CASE WHEN met AND NOT supported THEN ok::INTEGER END) AS unsupported_rate
 FROM c GROUP BY 1
 """
+
+# A field is either quoted, with any commas inside, or runs to the next comma.
+CLEAN_ORDERS_SQL = """
+WITH f AS (SELECT line_no, list_transform(
+                    regexp_extract_all(regexp_replace(line, '\\r$', '') || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+                    lambda x: nullif(trim(replace(regexp_replace(x, '^"(.*)"$', '\\1'), '""', '"'), ' '), '')) AS v
+           FROM order_lines),
+     t AS (SELECT line_no,
+             CASE WHEN regexp_full_match(v[1], '[0-9]+') THEN TRY_CAST(v[1] AS BIGINT) END AS game_id,
+             CASE WHEN regexp_full_match(v[2], '[0-9]+') THEN TRY_CAST(v[2] AS BIGINT) END AS unit_id,
+             lower(v[3]) AS unit_order, lower(v[4]) AS location, lower(v[5]) AS target, lower(v[6]) AS target_dest,
+             CASE v[7] WHEN '1' THEN true WHEN '0' THEN false END AS succeeded, v[8] AS reason,
+             CASE WHEN regexp_full_match(v[9], '[0-9]+') THEN TRY_CAST(v[9] AS INTEGER) END AS turn_num FROM f)
+SELECT min(line_no) AS line_no, * EXCLUDE (line_no) FROM t
+WHERE game_id IS NOT NULL AND unit_id IS NOT NULL AND unit_order IS NOT NULL AND succeeded IS NOT NULL AND turn_num IS NOT NULL
+GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.operators import approx, arrival, audience, model, recommendations, ratings as R
+from tallyframe.operators import approx, arrival, audience, fair_scores, model, recommendations, ratings as R
 from tallyframe.plans import sql_forms
 from tallyframe.plans.common import computed_once, output_folder, tables
 from tallyframe.schemas import FLAG_COLUMNS
@@ -185,6 +185,12 @@ def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10, out_d
     return recommendations.movie_recommendations(numbered, k)
 
 
+def fair_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies by score, with harsh and lenient raters evened out and rarely rated movies held back."""
+    (ratings,) = tables(spark, data_dir, "ratings")
+    return fair_scores.fair_movie_scores(ratings)
+
+
 def _counts_with_lines(ratings: DataFrame) -> DataFrame:
     return R.movie_count_lines(R.known_movie_counts(ratings))
 

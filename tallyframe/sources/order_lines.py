@@ -9,10 +9,13 @@ and missing fields are null; an empty unquoted field is null.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import drop_trailing_cr, empty_as_null, field, split_all
+from tallyframe.functions.text import decimal_value, drop_trailing_cr, empty_as_null, field, split_all
 from tallyframe.schemas import GAME_ORDERS_SCHEMA, ORDER_COLUMNS, ORDER_FIELDS
 
 # Marks an unquoted empty field while parsing, so that it reads as null while an
@@ -54,6 +57,28 @@ def read_game_orders_csv(spark: SparkSession, path: str | list[str], keep_quotes
     return reader.csv(path)
 
 
+def judged_orders(lines: DataFrame) -> DataFrame:
+    """Every stored line with its typed order and, in ``rejection``, why it cannot be used.
+
+    Quotes are read as ordinary CSV quoting. Spaces around a value are dropped, empty
+    values are null, and order, location and targets are in lower case. ``header`` marks a
+    line whose game id reads ``game_id``, ``bad value`` one whose ids or turn are not
+    decimal numbers, whose order is missing or whose success is neither 1 nor 0.
+    """
+    text = {c: empty_as_null(F.trim(c)) for c in ORDER_COLUMNS}
+    # The original line travels beside its number through the parser.
+    fields = read_game_orders(lines.select(F.struct("line_no", "line").alias("line_no"), "line"), keep_quotes=False)
+    typed = fields.select(
+        "line_no.*", text["game_id"].alias("_game"), decimal_value(text["game_id"]).alias("game_id"),
+        decimal_value(text["unit_id"]).alias("unit_id"),
+        *[F.lower(text[c]).alias(c) for c in ("unit_order", "location", "target", "target_dest")],
+        F.when(text["success"] == "1", True).when(text["success"] == "0", False).alias("succeeded"),
+        text["reason"].alias("reason"), decimal_value(text["turn_num"], "int").alias("turn_num"))
+    missing = [F.col(c).isNull() for c in ("game_id", "unit_id", "unit_order", "succeeded", "turn_num")]
+    return typed.withColumn(
+        "rejection", F.when(F.col("_game") == "game_id", "header").when(reduce(or_, missing), "bad value")).drop("_game")
+
+
 def short_order_rows(lines: DataFrame) -> DataFrame:
     """Lines whose comma-split field count is not nine, which a lenient loader pads or cuts.
 
