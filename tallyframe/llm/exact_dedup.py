@@ -46,14 +46,24 @@ def content_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     runs = checkpointed(ordered.mapInArrow(_mark_runs, ", ".join([_RUNS_SCHEMA, *[f"{k} long" for k in key]])))
 
-    # At most two rows per range: its first and its last text. Neighbours that are
-    # equal belong to one group, whose number is that of the earliest run.
+    # At most two rows per range: its first and its last text. They are put in order
+    # without their texts; a text is compared with the one before it where the digests agree.
+    # Neighbours that are equal belong to one group, whose number is that of the earliest run.
     order = Window.orderBy("part", "edge")
+    ends = runs.where("edge is not null")
+    texts = ends.select(F.struct("part", "edge").alias("place"), F.col("edge_text").alias("text"))
+    ordered_ends = ends.select("part", "run", "edge", "digest", F.lag(F.struct("digest", "part", "edge")).over(order).alias("before"))
+    equal = (
+        ordered_ends.where("digest = before.digest")
+        .select(F.struct("part", "edge").alias("place"), F.struct("before.part", "before.edge").alias("place_before"))
+        .join(texts, "place")
+        .join(texts.select(F.col("place").alias("place_before"), F.col("text").alias("text_before")), "place_before")
+        .where("text = text_before").select("place.*")
+    )
     edges = (
-        runs.where("edge is not null")
-        .withColumn("fresh", ~F.coalesce(F.lag("edge_text").over(order) == F.col("edge_text"), F.lit(False)))
-        .withColumn("source", F.last(F.when(F.col("fresh"), F.struct("part", "run")), True).over(order))
-        .where("not fresh and part <> source.part")
+        ordered_ends.join(equal.withColumn("same", F.lit(True)), ["part", "edge"], "left")
+        .withColumn("source", F.last(F.when(F.col("same").isNull(), F.struct("part", "run")), True).over(order))
+        .where("same and part <> source.part")
         .select("part", "run", F.struct("source.part", "source.run").alias("source")).distinct()
     )
     rows = (
