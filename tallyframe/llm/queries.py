@@ -15,6 +15,7 @@ from tallyframe.sources.tables import load_table
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that start earlier in the corpus."""
     kept = substring_dedup.deduplicated(load_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
@@ -26,14 +27,17 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and which one stays."""
     return exact_dedup.content_groups(load_table(spark, data_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and the smallest id among the documents linked to it."""
     return simhash.near_duplicate_groups(load_table(spark, data_dir, "documents"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
     return packing.packed_pieces(load_table(spark, data_dir, "documents"), token_ranks())
 
 
@@ -63,6 +67,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
     return load_table(spark, data_dir, "pages").select(
         "page_id", "url", html_text.extracted(F.col("html")).alias("text"),
     ).withColumn("n_chars", F.length("text").cast("long"))
