@@ -22,7 +22,7 @@ _MOST_VARIANTS = 1000
 # Bytes whose suffixes are sorted together; names of triples must fit in 21 bits.
 _SORTED_BYTES = 1 << 21
 
-_CELLS = "doc_id long, version long, seed long, digest long, first long, size int"
+_CELLS = "doc_id long, version long, seed long, digest long, first long, size int, again boolean"
 _RANGE = "seed long, digest long, low int, high int"
 
 
@@ -51,7 +51,8 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Equal strings hold the same seed, their 32 bytes of smallest hash. Each text is cut
     into cells, stretches of string starts that share a seed; a seed that occurs once
-    proves its strings unique, and only the other cells' texts are compared. The texts of
+    proves its strings unique, and only the other cells' texts are compared. A cell that
+    holds its seed again further on is among these, as a string may follow itself. The texts of
     a seed meet in one task, which sorts all their suffixes by the difference-cover
     algorithm (:func:`suffix_order`) and compares the first bytes of neighbours. Equal
     cells are one text with a number of copies. A seed with over a thousand different
@@ -60,7 +61,7 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = _texts(docs, id_column, text_column)
     cells = texts.mapInArrow(lambda batches: _cut_cells(batches, min_bytes), _CELLS)
-    common = cells.groupBy("seed").agg(F.count("*").alias("cells")).where("cells > 1")
+    common = cells.groupBy("seed").agg(F.count("*").alias("cells"), F.max("again").alias("again")).where("cells > 1 or again")
     cells = checkpointed(cells.join(common.select("seed"), "seed"))
     place = F.min(F.struct("doc_id", "version", "first", "size"))
     variants = cells.groupBy("seed", "digest").agg(F.count("*").alias("copies"), place.alias("place"))
@@ -68,13 +69,13 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     variants = variants.join(seeds, "seed")
 
     parts = F.ceil(F.col("variants") / _MOST_VARIANTS)
-    strings = _strings(texts, variants.where("variants > 1").withColumn("parts", parts), min_bytes)
+    strings = _strings(texts, variants.where("variants > 1 or copies = 1").withColumn("parts", parts), min_bytes)
     # A fixed number of partitions, as sorting suffixes costs far more than reading them.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strings = strings.repartition(tasks, "seed", "part").sortWithinPartitions("seed", "part")
     ranges = strings.mapInArrow(lambda batches: _compare_suffixes(batches, min_bytes), _RANGE)
     across = _ranges_across_parts(strings.where("parts > 1"), min_bytes)
-    alike = variants.where("variants = 1").select(
+    alike = variants.where("variants = 1 and copies > 1").select(
         "seed", "digest", F.lit(0).alias("low"), (F.col("place.size") - 1).alias("high"))
     found = ranges.unionByName(across).unionByName(alike)
     return cells.join(found, ["seed", "digest"]).select(
@@ -117,12 +118,16 @@ def _cut_cells(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa
             sizes = np.diff(np.append(heads, len(starts)))
             first = starts[heads]
             end = first + sizes + min_bytes - 1
+            # The seed of the string before begins where that string does, yet this one holds it too.
+            again = np.append(False, (grams[starts[:-1]] == seeds[:-1]) & (seeds[1:] == seeds[:-1]))
+            again[heads] = False
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(row, len(texts)).take(pa.array(doc[first])),
                 batch.column(2).slice(row, len(texts)).take(pa.array(doc[first])),
                 pa.array(seeds[heads].view(np.int64)), pa.array(mixed((sums[end] - sums[first]) * back[first]).view(np.int64)),
                 pa.array(first - bounds[doc[first]]), pa.array(sizes.astype(np.int32)),
-            ], ["doc_id", "version", "seed", "digest", "first", "size"])
+                pa.array(np.logical_or.reduceat(again, heads)),
+            ], ["doc_id", "version", "seed", "digest", "first", "size", "again"])
 
 
 def _cut_strings(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -152,14 +157,15 @@ def _smallest(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _compare_suffixes(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """First and last repeated string of each cell; all cells of a seed are compared together."""
+    """First and last repeated string of each cell; all cells of a part of a seed are compared together."""
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
         while True:
             _, offsets = text_bytes(held.column("string"))
             full = int(np.searchsorted(offsets, _SORTED_BYTES))
-            ends = np.flatnonzero(np.diff(held.column("seed").to_numpy())) + 1
+            seeds, parts = (held.column(name).to_numpy() for name in ("seed", "part"))
+            ends = np.flatnonzero((seeds[1:] != seeds[:-1]) | (parts[1:] != parts[:-1])) + 1
             ends = ends[ends <= full]
             if full >= held.num_rows or not len(ends):
                 break

@@ -56,6 +56,14 @@ def test_kept_text_matches_brute_force(spark, monkeypatch, most_variants):
     assert {i: (bytes(got[i][0]), *got[i][1:]) for i in got} == dict(enumerate(want))
 
 
+def test_strings_that_only_follow_themselves(spark):
+    line = made_up_text(20, 70)
+    texts = ["a" * 201, "xy" * 110, (line[:90] + "\n") * 4, line[:60] * 5 + made_up_text(60, 71), made_up_text(90, 72), "b" * 200]
+    got = {r.doc_id: (bytes(r.kept), *tuple(r)[2:]) for r in deduplicated(documents(spark, list(enumerate(texts)))).collect()}
+    want = without_repeated_strings(texts)
+    assert got == dict(enumerate(want)) and [w[2] > 0 for w in want] == [True] * 4 + [False] * 2
+
+
 def test_suffix_order_matches_sorting():
     draw = np.random.default_rng(5)
     for size in range(1, 60):
