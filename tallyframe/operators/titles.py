@@ -29,19 +29,15 @@ def plain_form(title: Column) -> Column:
     return F.btrim(F.regexp_replace(F.regexp_replace(text, r"\p{M}", ""), r"[^\p{L}\p{Nd}]+", " "))
 
 
-def catalog_title_matches(movies: DataFrame) -> DataFrame:
-    """Movie ids that are the same film as another id, with the film's smallest id and its number of ids.
+def matching_forms(forms: DataFrame) -> DataFrame:
+    """Pairs of different plain forms, ``form`` and ``other``, that match; the shorter comes first.
 
-    Two titles match if their plain forms hold the same digits in the same order and one becomes
-    the other by at most two edits, and at most one per ten characters of the longer form; films
-    are chains of matching ids. An empty form matches nothing.
-
-    Titles are compared only where they can match: of a title cut into three parts, two edits
+    Forms are compared only where they can match: of a title cut into three parts, two edits
     leave one part whole, so the other title holds that part, moved by two places at most.
+    The parts are many times the catalog, which their estimated size does not tell, so they
+    are merged: a broadcast would pass all of them through Spark's driver.
     """
-    titles = movies.where("movie_id is not null").select("movie_id", plain_form(F.col("title")).alias("form")).where("form <> ''")
-    titles = checkpointed(titles.distinct())
-    forms = titles.select("form").distinct().select(
+    forms = forms.select(
         "form", F.length("form").alias("size"), F.regexp_replace("form", r"\P{Nd}", "").alias("digits"))
     # The shorter title is cut into parts; the longer one looks for them.
     cut = forms.where(F.col("size") >= CHARACTERS_PER_EDIT - 1).select(
@@ -61,13 +57,25 @@ def catalog_title_matches(movies: DataFrame) -> DataFrame:
     ).where((F.col("at") >= 0) & (F.col("at") + F.col("length") <= F.col("other_size"))).select(
         "other", "other_size", "digits", "size", "part", F.substring("other", F.col("at") + 1, F.col("length")).alias("piece"))
     allowed = F.least(F.lit(MOST_EDITS), F.floor(F.col("other_size") / CHARACTERS_PER_EDIT))
-    near = cut.join(longer, ["digits", "size", "part", "piece"]).where("form <> other").select(
+    return cut.join(longer.hint("merge"), ["digits", "size", "part", "piece"]).where("form <> other").select(
         "form", "other", allowed.alias("allowed")).distinct().where(
         F.levenshtein("form", "other", MOST_EDITS).between(0, F.col("allowed")))
 
+
+def catalog_title_matches(movies: DataFrame) -> DataFrame:
+    """Movie ids that are the same film as another id, with the film's smallest id and its number of ids.
+
+    Two titles match if their plain forms hold the same digits in the same order and one becomes
+    the other by at most two edits, and at most one per ten characters of the longer form; films
+    are chains of matching ids. An empty form matches nothing.
+    """
+    titles = movies.where("movie_id is not null").select("movie_id", plain_form(F.col("title")).alias("form")).where("form <> ''")
+    titles = checkpointed(titles.distinct())
+    near = matching_forms(titles.select("form").distinct())
     entries = checkpointed(titles.groupBy("form").agg(F.min("movie_id").alias("entry")))
+    entries = entries.hint("merge")
     links = near.join(entries, "form").select(F.col("entry").alias("a"), "other").join(
-        entries.select(F.col("form").alias("other"), F.col("entry").alias("b")), "other").select("a", "b")
+        entries.select(F.col("form").alias("other"), F.col("entry").alias("b")).hint("merge"), "other").select("a", "b")
     links = links.union(titles.join(entries, "form").select("movie_id", "entry"))
     films = connected_components(links, "a", "b")
     sizes = films.groupBy("component").agg(F.count("*").alias("film_movies"))

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tallyframe.operators.raters import coordinated_raters, rater_reach_cube
-from tallyframe.operators.titles import catalog_title_matches
+from tallyframe.operators.titles import catalog_title_matches, matching_forms
 from tallyframe.plans import audience as jobs
 from tests.compare import assert_same
 from tests.small_tables import catalog, movie_row, rating_log
@@ -66,6 +66,13 @@ def test_spellings_of_one_film(spark):
                    11: (11, 2, titles[11]), 12: (11, 2, titles[12])}
 
 
+def test_parts_of_titles_are_not_broadcast(spark):
+    pairs = matching_forms(spark.createDataFrame([("the quiet river 1980",), ("the quiet rivers 1980",)], "form string").coalesce(1))
+    assert "Broadcast" not in pairs._jdf.queryExecution().toString()
+    assert [(r.form, r.other) for r in pairs.collect()] == [("the quiet river 1980", "the quiet rivers 1980")]
+    assert "Broadcast" not in pairs._jdf.queryExecution().toString()
+
+
 def test_empty_tables(spark):
     log, movies = rating_log(spark).limit(0), catalog(spark).limit(0)
     assert coordinated_raters(log).count() == rater_reach_cube(log, movies).count() == catalog_title_matches(movies).count() == 0
