@@ -7,6 +7,8 @@ import random
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyframe.operators import recommendations
@@ -63,6 +65,21 @@ def test_block_sizes_do_not_change_the_movies(planted):
     assert whole == cut
 
 
+def test_best_movies_of_a_block_match_sorting_all(monkeypatch):
+    monkeypatch.setattr(recommendations, "_RATERS_AT_ONCE", 7)
+    monkeypatch.setattr(recommendations, "_MOVIES_AT_ONCE", 5)
+    draw = np.random.default_rng(3)
+    tastes, films = draw.integers(-2, 3, (30, 2)), draw.integers(-2, 3, (43, 2))
+    seen = {(u, m) for u in range(30) for m in range(43) if draw.random() < (1 if u == 4 else 0.3)}
+    rows = [(u, None, v) for u, v in enumerate(tastes.tolist())] + [(None, m, v) for m, v in enumerate(films.tolist())]
+    rater, movie, vector = zip(*rows, *[(u, m, None) for u, m in seen])
+    table = pa.table({"rater": pa.array(rater, pa.int32()), "movie": pa.array(movie, pa.int32()), "vector": pa.array(vector, pa.list_(pa.float32()))})
+    got = [tuple(r.values()) for r in recommendations._best_unrated(table, 6).to_pylist()]
+    scores = tastes @ films.T
+    assert got == [(u, m, scores[u, m]) for u in range(30) for m in sorted(
+        (m for m in range(43) if (u, m) not in seen), key=lambda m: (-scores[u, m], m))[:6]]
+
+
 def test_no_usable_rating_gives_no_recommendation(spark):
     for rows in ([], [(1, 2, 0, 5), (1, None, 4, 5), (2, 3, None, 5)]):
         numbered = recommendations.numbered_ratings(spark.createDataFrame(rows, SCHEMA))
