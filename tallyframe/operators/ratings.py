@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.formatting import movie_key, movie_value
+from tallyframe.operators.dealing import dealt
 from tallyframe.schemas import FLAG_COLUMNS
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -78,8 +79,11 @@ def rating_sums_per_movie(ratings: DataFrame) -> DataFrame:
 
 
 def distinct_row_copies(ratings: DataFrame) -> DataFrame:
-    """Distinct rating rows (nulls equal) with how many input rows each stands for."""
-    return ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct rating rows (nulls equal) with how many input rows each stands for.
+
+    All rows of a rater and movie are in one task.
+    """
+    return dealt(ratings, ratings.count(), "user_id", "movie_id").groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def distinct_rating_counts(ratings: DataFrame) -> DataFrame:
