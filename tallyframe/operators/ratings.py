@@ -183,18 +183,18 @@ def rating_value_checks(ratings: DataFrame) -> DataFrame:
     """Counts of unusable rating rows, one row per check, all six always present.
 
     One path: distinct rows with their copy counts, then one aggregate per
-    (rater, movie) that also counts its distinct rating values, then a single
+    (rater, movie) that also keeps its least and greatest rating value, then a single
     global aggregate for all six checks. The rows are shuffled once, by rater and
     movie, which serves all groupings.
     """
     c = F.col("copies")
     rating = F.col("rating")
-    per_pair = distinct_row_copies(ratings.repartition("user_id", "movie_id")).groupBy("user_id", "movie_id").agg(
+    per_pair = distinct_row_copies(ratings).groupBy("user_id", "movie_id").agg(
         F.sum(c).alias("_rows"),
         F.sum(F.when(rating.isNull(), c)).alias("_null_rating"),
         F.sum(F.when(rating.isNotNull() & ~rating.between(1, 5), c)).alias("_out_of_range"),
         F.sum(c - 1).alias("_repeats"),
-        F.countDistinct("rating").alias("_values"),
+        (F.min("rating") < F.max("rating")).alias("_rerated"),
     )
     checks = {
         "total_rows": F.sum("_rows"),
@@ -202,7 +202,7 @@ def rating_value_checks(ratings: DataFrame) -> DataFrame:
         "null_rating": F.sum("_null_rating"),
         "out_of_range": F.sum("_out_of_range"),
         "repeated_rows": F.sum("_repeats"),
-        "rerated_pairs": F.count(F.when(F.col("movie_id").isNotNull() & (F.col("_values") >= 2), F.lit(1))),
+        "rerated_pairs": F.count(F.when(F.col("movie_id").isNotNull() & F.col("_rerated"), F.lit(1))),
     }
     totals = per_pair.agg(*[expr.alias(name) for name, expr in checks.items()])
     return totals.select(F.inline(F.array(*[
