@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.spelling import normalized, normalized_literal, unquoted_pair
 from tallyframe.functions.text import decimal_value, is_decimal
+from tallyframe.operators.dealing import dealt
 from tallyframe.schemas import DEFAULT_TARGET, DEFAULT_TARGET_QUOTED, ORDER_COLUMNS
 
 
@@ -80,7 +81,7 @@ def group_orders(orders: DataFrame, target: str = DEFAULT_TARGET_QUOTED) -> Data
 
 def distinct_game_orders(orders: DataFrame) -> DataFrame:
     """Distinct order rows over all nine columns (nulls equal) with their number of copies."""
-    return orders.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return dealt(orders, orders.count(), *ORDER_COLUMNS).groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def orders_per_game_turn(orders: DataFrame) -> DataFrame:
