@@ -98,7 +98,7 @@ def orders_per_game_turn(orders: DataFrame) -> DataFrame:
         (unquoted_pair(F.col("success")) == "1").alias("_ok"),
         unquoted_pair(F.col("unit_id")).alias("_unit"),
     ).where(F.col("game_id").isNotNull() & F.col("turn_num").isNotNull())
-    return staged.groupBy("game_id", "turn_num").agg(
+    return dealt(staged, orders.count(), "game_id", "turn_num", "_unit").groupBy("game_id", "turn_num").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.count(F.when(F.col("_ok"), F.lit(1))).alias("succeeded"),
         F.countDistinct("_unit").alias("unit_count"),
