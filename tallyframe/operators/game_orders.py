@@ -223,7 +223,7 @@ def contested_provinces(orders: DataFrame) -> DataFrame:
         & F.col("target").isNotNull() & (F.col("target") != "")
     )
     return (
-        staged.groupBy("game_id", "turn_num", "target")
+        dealt(staged, orders.count(), "game_id", "turn_num", "target", "_unit").groupBy("game_id", "turn_num", "target")
         .agg(
             F.countDistinct("_unit").alias("units"),
             F.count(F.lit(1)).alias("order_count"),
