@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 def strip_quotes(value: Column) -> Column:
     """Remove one leading and one trailing double quote, each only if present."""
-    return F.regexp_replace(F.regexp_replace(value, '^"', ""), r'"\z', "")
+    first = F.startswith(value, F.lit('"')).cast("int")
+    last = (F.endswith(value, F.lit('"')) & (F.length(value) > first)).cast("int")
+    return F.substring(value, first + 1, F.length(value) - first - last)
 
 
 def strip_quote_pair(value: Column) -> Column:
     """Remove a double quote at both ends, only when the value is quoted at both ends."""
-    return F.regexp_replace(value, r'(?s)^"(.*)"\z', "$1")
+    pair = (F.startswith(value, F.lit('"')) & F.endswith(value, F.lit('"')) & (F.length(value) > 1)).cast("int")
+    return F.substring(value, pair + 1, F.length(value) - pair * 2)
 
 
 def trim_spaces(value: Column) -> Column:
