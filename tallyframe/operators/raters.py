@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.components import connected_components
+from tallyframe.operators.dealing import dealt
 from tallyframe.operators.genres import movie_genre_pairs
 from tallyframe.operators.ratings import utc_date
 from tallyframe.session import checkpointed
@@ -65,11 +66,13 @@ def rater_reach_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     combines the bitmaps of its parts, so a rater counts once in it and no rating is read
     again. Totals per month and overall include movies without a genre.
     """
-    seen = ratings.select("user_id", "movie_id", F.trunc(utc_date(), "month").alias("month")).distinct()
+    number = ratings.count()
+    seen = dealt(ratings.select("user_id", "movie_id", F.trunc(utc_date(), "month").alias("month")), number, "movie_id", "user_id").distinct()
     genres = movie_genre_pairs(movies).distinct()
     members = seen.join(genres, "movie_id").select("user_id", "genre_id", "month").union(
-        seen.select("user_id", F.lit(None).cast("int"), "month"))
-    bits = checkpointed(members.groupBy(F.bitmap_bucket_number("user_id").alias("bucket"), "genre_id", "month").agg(
+        seen.select("user_id", F.lit(None).cast("int"), "month")).withColumn("bucket", F.bitmap_bucket_number("user_id"))
+    # A bitmap is built in one task from the rows of its few raters, a rating having about three genres.
+    bits = checkpointed(dealt(members, 3 * number, "bucket", "genre_id", "month").groupBy("bucket", "genre_id", "month").agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("raters")))
     whole = bits.groupBy("bucket", "genre_id").agg(F.bitmap_or_agg("raters").alias("raters"))
     counted = bits.select("genre_id", "month", "raters").union(
