@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.dealing import dealt
 from tallyframe.operators.ratings import utc_date
 
 _DAY = 86400
@@ -57,7 +58,8 @@ def rating_sessions(ratings: DataFrame, pause: int = 30 * 60) -> DataFrame:
     Per visit its first and last second, its rows and its distinct known movies. A visit has no
     greatest length.
     """
-    rows = ratings.select("user_id", "movie_id", "rated_at", F.floor(F.col("rated_at") / _DAY).alias("_day"))
+    rows = dealt(ratings.select("user_id", "movie_id", "rated_at", F.floor(F.col("rated_at") / _DAY).alias("_day")),
+                 ratings.count(), "user_id", "_day")
     earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy("user_id", "_day").orderBy("rated_at")
 
