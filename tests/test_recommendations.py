@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyframe.operators import recommendations
+from tallyframe.operators import model, recommendations
 from tallyframe.plans import ratings as jobs
 
 SCHEMA = "user_id long, movie_id long, rating int, rated_at long"
@@ -85,3 +85,10 @@ def test_no_usable_rating_gives_no_recommendation(spark):
         numbered = recommendations.numbered_ratings(spark.createDataFrame(rows, SCHEMA))
         assert recommendations.movie_recommendations(numbered).collect() == []
         assert recommendations.held_out_error(numbered).first().ratings == 0
+
+
+def test_more_ratings_do_not_mean_ever_more_blocks(spark, monkeypatch):
+    """Every further block is sent its own copy of the factors."""
+    monkeypatch.setattr(model, "RATINGS_PER_BLOCK", 10)
+    monkeypatch.setattr(model, "MOST_RATINGS_PER_BLOCK", 100, raising=False)
+    assert [model.factor_blocks(spark.range(n)) for n in (50, 120, 1000, 3000)] == [8, 12, 16, 30]
