@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.dealing import ROWS_PER_TASK
 from tallyframe.operators.ratings import latest_ratings
 from tallyframe.session import checkpointed
 
@@ -18,18 +21,23 @@ def fair_movie_scores(ratings: DataFrame, restraint: float = 5.0, tolerance: flo
     each rater's latest rating of a movie counts, and only if it is 1 to 5.
 
     The raters' numbers follow from the movies', so conjugate gradients solve for the
-    movies alone; every step passes the ratings once to the raters and back, and only sums
-    reach the driver. No eigenvalue of the equations lies below ``restraint``, so the size
+    movies alone; every step passes sums once to the raters and back, and only totals
+    reach the driver. The ratings themselves stay where they are: one copy lies by movie,
+    one by rater. No eigenvalue of the equations lies below ``restraint``, so the size
     of what is left unexplained bounds the error: the search ends when no score can be off
     by more than ``tolerance``.
     """
     pairs = checkpointed(latest_ratings(ratings).where(F.col("rating").between(1, 5)).select("user_id", "movie_id", "rating"))
-    mean = pairs.agg(F.coalesce(F.avg("rating"), F.lit(0.0))).first()[0]
+    mean, number = pairs.agg(F.coalesce(F.avg("rating"), F.lit(0.0)), F.count("*")).first()
+    # Fewer tasks than a join has by default would make it move the ratings again.
+    tasks = max(int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(number / ROWS_PER_TASK))
+    by_movie, by_rater = (checkpointed(pairs.select("user_id", "movie_id").repartition(tasks, key).sortWithinPartitions(key))
+                          for key in ("movie_id", "user_id"))
 
     def through_raters(values: DataFrame) -> DataFrame:
         """Per movie, what its raters' numbers take up of ``value`` given per rating."""
         raters = values.groupBy("user_id").agg((F.sum("value") / (F.count("*") + restraint)).alias("share"))
-        return pairs.join(raters, "user_id").groupBy("movie_id").agg(F.sum("share").alias("taken"))
+        return by_rater.join(raters, "user_id").groupBy("movie_id").agg(F.sum("share").alias("taken"))
 
     movies = pairs.groupBy("movie_id").agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
     weight = F.col("rating_count") + restraint
@@ -44,7 +52,7 @@ def fair_movie_scores(ratings: DataFrame, restraint: float = 5.0, tolerance: flo
 
     unexplained, weighted = sizes(state)
     while unexplained ** 0.5 > restraint * tolerance:
-        taken = through_raters(pairs.join(state.select("movie_id", F.col("step").alias("value")), "movie_id"))
+        taken = through_raters(by_movie.join(state.select("movie_id", F.col("step").alias("value")), "movie_id"))
         moved = checkpointed(state.join(taken, "movie_id").withColumn("change", weight * F.col("step") - F.col("taken")).drop("taken"))
         length = weighted / moved.agg(F.sum(F.col("step") * F.col("change"))).first()[0]
         moved = moved.withColumns({
