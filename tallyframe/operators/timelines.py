@@ -18,6 +18,8 @@ from tallyframe.operators.dealing import dealt
 from tallyframe.operators.ratings import utc_date
 
 _DAY = 86400
+# Places for limits in series that are cut together: few enough for a processor's cache.
+_PLACES_TOGETHER = 32_768
 
 
 def ratings_as_of(ratings: DataFrame) -> DataFrame:
@@ -92,54 +94,112 @@ def rating_bursts(ratings: DataFrame, penalty: float = 20.0) -> DataFrame:
     """
     daily = ratings.where("movie_id is not null").groupBy("movie_id", utc_date().alias("day")).agg(F.count("*").alias("count"))
     first, last = ratings.agg(F.min(utc_date()), F.max(utc_date())).first()
-    number: Column = F.datediff("day", F.lit(first).cast("date"))
-    series = daily.select("movie_id", number.alias("day"), "count", F.lit(first).cast("date").alias("first_day"),
-                          (F.datediff(F.lit(last).cast("date"), F.lit(first).cast("date")) + 1).alias("days"))
+    length = (last - first).days + 1 if first else 0
+    first_day: Column = F.lit(first).cast("date")
+    series = daily.select("movie_id", F.datediff("day", first_day).alias("day"), "count")
     # A fixed number of tasks: the series are small, but cutting them takes time.
     tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    changes = series.repartition(tasks, "movie_id").groupBy("movie_id").applyInPandas(
-        lambda rows: _changes(rows, penalty),
-        "movie_id long, first_day date, day int, rate_before double, rate_after double")
-    return changes.select("movie_id", F.date_add("first_day", F.col("day")).alias("changed_on"), "rate_before", "rate_after")
+    changes = series.repartition(tasks, "movie_id").sortWithinPartitions("movie_id", "day").mapInPandas(
+        lambda batches: (_changes(rows, length, penalty) for rows in whole_series(batches)),
+        "movie_id long, day int, rate_before double, rate_after double")
+    return changes.select("movie_id", F.date_add(first_day, F.col("day")).alias("changed_on"), "rate_before", "rate_after")
+
+
+def whole_series(batches: Iterator[pd.DataFrame], size: int = 250_000) -> Iterator[pd.DataFrame]:
+    """Rows sorted by movie, in frames of about ``size`` rows that never end inside a movie."""
+    kept: list[pd.DataFrame] = []
+    for batch in batches:
+        kept.append(batch)
+        if sum(map(len, kept)) >= size:
+            rows = pd.concat(kept)
+            unfinished = rows["movie_id"] == rows["movie_id"].iloc[-1]
+            yield rows[~unfinished]
+            kept = [rows[unfinished]]
+    if kept:
+        yield pd.concat(kept)
+
+
+def _changes(rows: pd.DataFrame, length: int, penalty: float) -> pd.DataFrame:
+    movies, series = np.unique(rows["movie_id"].to_numpy(), return_inverse=True)
+    changes = [pd.DataFrame({"movie_id": movies[:0], "day": 0, "rate_before": 0.0, "rate_after": 0.0})]
+    for number, limits, totals in cut_series(series, rows["day"].to_numpy(), rows["count"].to_numpy(), len(movies), length, penalty):
+        if len(limits) > 2:
+            rates = np.diff(totals) / np.diff(limits)
+            changes.append(pd.DataFrame({
+                "movie_id": movies[number], "day": limits[1:-1], "rate_before": rates[:-1], "rate_after": rates[1:]}))
+    return pd.concat(changes)
 
 
-def _changes(rows: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    counts = np.zeros(int(rows["days"].iloc[0]), np.int64)
-    counts[rows["day"].to_numpy()] = rows["count"].to_numpy()
-    limits = best_stretches(counts, penalty)
-    rates = np.add.reduceat(counts, limits[:-1]) / np.diff(limits)
-    return pd.DataFrame({
-        "movie_id": rows["movie_id"].iloc[0], "first_day": rows["first_day"].iloc[0], "day": limits[1:-1].astype(np.int32),
-        "rate_before": rates[:-1], "rate_after": rates[1:]})
+def best_stretches(counts: np.ndarray, penalty: float) -> np.ndarray:
+    """Limits of the cheapest stretches of one series, from 0 to its number of days."""
+    days = np.flatnonzero(counts)
+    ((_, limits, _),) = cut_series(np.zeros_like(days), days, counts[days], 1, len(counts), penalty)
+    return limits
 
 
-def best_stretches(counts: np.ndarray, penalty: float) -> np.ndarray:
-    """Limits of the cheapest stretches, from 0 to the number of days.
+def cut_series(series: np.ndarray, days: np.ndarray, counts: np.ndarray, number: int, length: int,
+               penalty: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The cheapest stretches of ``number`` series of ``length`` days each, in any order.
+
+    ``series``, ``days`` and ``counts`` list the days with ratings, sorted by series and day.
+    Per series: its number, the limits of its stretches from 0 to ``length``, and running totals of
+    the ratings at these limits. Only the edges of days with ratings can be limits, as moving a
+    limit through empty days is best at either end. Series with about as many such places are cut
+    together, so that each step works on whole arrays.
+    """
+    begin = np.arange(number) * (length + 1)
+    busy = series * (length + 1) + days
+    edges = np.unique(np.concatenate([begin, busy, busy + 1, begin + length]))
+    places, totals = edges % (length + 1), np.append(0, np.cumsum(counts))[np.searchsorted(busy, edges)]
+    starts = np.searchsorted(edges, begin)
+    sizes = np.diff(np.append(starts, len(edges)))
+    order = np.argsort(-sizes, kind="stable")
+    while len(order):
+        together = max(1, _PLACES_TOGETHER // sizes[order[0]])
+        group, order = order[:together], order[together:]
+        # Shorter series go on with empty days, which changes nothing before their end.
+        step = np.arange(sizes[group[0]])[:, None]
+        inside = np.minimum(step, sizes[group] - 1)
+        previous = _cheapest(places[starts[group] + inside] + step - inside, totals[starts[group] + inside], penalty)
+        for column, one in enumerate(group):
+            limits = starts[one] + [*_limits(previous[:, column], sizes[one] - 1)]
+            yield int(one), places[limits], totals[limits]
+
+
+def _cheapest(places: np.ndarray, totals: np.ndarray, penalty: float) -> np.ndarray:
+    """For each place, the place where the last stretch up to it begins. Each column is a series.
 
     Limits are placed one after the other, each with the best last stretch up to it. An
-    earlier limit that cannot beat the best any more is dropped: cutting a stretch never makes
-    its likelihood worse. Only the edges of days with ratings can be limits, as moving a
-    limit through empty days is best at either end.
+    earlier limit that cannot beat the best any more in any series is dropped: cutting a stretch
+    never makes its likelihood worse.
     """
-    totals = np.append(0, np.cumsum(counts))
-    busy = np.flatnonzero(counts)
-    places = np.unique(np.concatenate([[0], busy, busy + 1, [len(counts)]]))
-    cost, stretches, previous = np.zeros(len(places)), np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
-    open_limits = np.zeros(1, np.int64)
+    places, totals = places.astype(float), totals.astype(float)
+    columns = np.arange(places.shape[1])
+    stretches, previous = np.zeros(places.shape, np.int32), np.zeros(places.shape, np.int32)
+    # Place, total and cost at the limits that are still open.
+    opened, open_limits = np.zeros((3, *places.shape)), np.zeros(1, np.int64)
+    opened[:2, 0] = places[0], totals[0]
     for i in range(1, len(places)):
-        c = totals[places[i]] - totals[places[open_limits]]
-        d = places[i] - places[open_limits]
-        upto = cost[open_limits] - c * np.log(np.maximum(c, 1) / d)
+        place, total, cost = opened[:, :len(open_limits)]
+        c = totals[i] - total
+        upto = cost - c * np.log(np.maximum(c, 1.0) / (places[i] - place))
         # Sums that differ by rounding only are equal.
-        lowest = upto.min()
+        lowest = upto.min(axis=0)
         slack = 1e-9 * (1 + abs(lowest))
-        best = open_limits[upto <= lowest + slack]
-        if len(best) > 1:
-            best = best[stretches[best] == stretches[best].min()]
-        chosen = best[0] if len(best) == 1 else min(best, key=lambda limit: tuple(_limits(previous, limit)))
-        cost[i], stretches[i], previous[i] = lowest + penalty, stretches[chosen] + 1, chosen
-        open_limits = np.append(open_limits[upto <= cost[i] + slack], i)
-    return places[[*_limits(previous, len(places) - 1)]]
+        row, column = np.divmod(np.flatnonzero(upto <= lowest + slack), len(columns))
+        chosen = np.zeros(len(columns), np.int64)
+        chosen[column] = open_limits[row]
+        for tied in np.flatnonzero(np.bincount(column) > 1) if len(row) > len(columns) else ():
+            chosen[tied] = min(open_limits[row[column == tied]], key=lambda limit: (
+                stretches[limit, tied], *_limits(previous[:, tied], limit)))
+        stretches[i], previous[i] = stretches[chosen, columns] + 1, chosen
+        if i % 8 == 0:
+            useful = (upto <= lowest + penalty + slack).any(axis=1)
+            open_limits = open_limits[useful]
+            opened[:, :len(open_limits)] = opened[:, :len(useful)][:, useful]
+        opened[:, len(open_limits)] = places[i], totals[i], lowest + penalty
+        open_limits = np.append(open_limits, i)
+    return previous
 
 
 def _limits(previous: np.ndarray, last: int) -> Iterator[int]:
