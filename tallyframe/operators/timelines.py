rating_sessions: shuffle the ratings once

Symptom: The job wrote 546 MB to shuffles and read 591 MB for 5.15 million ratings (0.04 GB), far more than its input.
Evidence: The plan shuffled the whole log three times, since each use of it needed other columns, then moved a row per rater and day four times and every visit twice.
Fix: Visits are now put together within each rater's day, where the rows already are. Only parts that come within a pause of midnight are shuffled again, to join them over days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 997 -> 690 s, shuffle 6.03 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.35 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 705 -> 235 MB; at 6 GB of input CPU 4900 -> 2784 s, shuffle 37.70 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 2.09 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1005 -> 750 s, shuffle 5.29 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.33 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyframe.operators.dealing import dealt
@@ -58,28 +58,41 @@ def rating_sessions(ratings: DataFrame, pause: int = 30 * 60) -> DataFrame:
     """The visits of each rater, split where more than ``pause`` seconds pass without a rating.
 
     Per visit its first and last second, its rows and its distinct known movies. A visit has no
-    greatest length.
+    greatest length. Rows without a rater or a time belong to no visit.
     """
-    rows = dealt(ratings.select("user_id", "movie_id", "rated_at", F.floor(F.col("rated_at") / _DAY).alias("_day")),
-                 ratings.count(), "user_id", "_day")
-    earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("user_id", "_day").orderBy("rated_at")
-
-    def carried(rows: DataFrame, column: str, name: str) -> DataFrame:
-        days = rows.groupBy("user_id", "_day").agg(F.max(column).alias(name))
-        return rows.join(days.select("user_id", "_day", F.max(name).over(earlier).alias(name)), ["user_id", "_day"])
-
-    rows = carried(rows, "rated_at", "_last")
-    before = F.coalesce(F.lag("rated_at").over(inside), F.col("_last"))
-    rows = rows.withColumn("_opens", F.when(before.isNull() | (F.col("rated_at") - before > pause), F.col("rated_at")))
-    rows = carried(rows, "_opens", "_open")
-    started = F.coalesce(F.max("_opens").over(inside), F.col("_open"))
-    # Counting per movie first keeps the rows of a long visit out of one task.
-    per_movie = rows.select("user_id", "movie_id", "rated_at", started.alias("started_at")).groupBy(
-        "user_id", "started_at", "movie_id").agg(F.max("rated_at").alias("ended_at"), F.count("*").alias("rating_count"))
-    return per_movie.groupBy("user_id", "started_at").agg(
-        F.max("ended_at").alias("ended_at"), F.sum("rating_count").alias("rating_count"),
-        F.count("movie_id").alias("movie_count"))
+    rows = dealt(ratings.where("user_id is not null and rated_at is not null").select(
+        "user_id", "movie_id", "rated_at", F.floor(F.col("rated_at") / _DAY).alias("_day")), ratings.count(), "user_id", "_day")
+    day = Window.partitionBy("user_id", "_day").orderBy("rated_at")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumn("_opens", _opens("rated_at", "rated_at", day, pause)).select(
+        "user_id", "_day", "movie_id", "rated_at", F.max("_opens").over(day).alias("_part"),
+        F.max("_opens").over(whole_day).alias("_last_part"), F.max("rated_at").over(whole_day).alias("_last"))
+    # A part is what one day has of a visit. Only the first and last of a day can go on in another day,
+    # and only if they come within a pause of midnight.
+    open_ended = (F.pmod("_part", F.lit(_DAY)) < pause) | (
+        (F.col("_part") == F.col("_last_part")) & (F.pmod("_last", F.lit(_DAY)) >= _DAY - pause))
+
+    movies = Window.partitionBy("user_id", "_day", "_part").orderBy("movie_id")
+    within_a_day = rows.where(~open_ended).withColumn("_new", ~F.col("movie_id").eqNullSafe(F.lag("movie_id").over(movies))).groupBy(
+        "user_id", "_day", F.col("_part").alias("started_at")).agg(
+        F.max("rated_at").alias("ended_at"), F.count("*").alias("rating_count"), F.count_if("_new").alias("movie_count")).drop("_day")
+
+    # Counting per movie first keeps the rows of a long visit out of one task. It also makes every use of
+    # the dealt rows need the same columns; otherwise each would be a shuffle of its own.
+    parts = rows.where(open_ended).groupBy("user_id", "_day", "_part", "movie_id").agg(
+        F.max("rated_at").alias("ended_at"), F.count("*").alias("rating_count"))
+    by_rater = Window.partitionBy("user_id").orderBy("_part")
+    starts = parts.groupBy("user_id", "_day", "_part").agg(F.max("ended_at").alias("_part_end")).withColumn(
+        "_opens", _opens("_part", "_part_end", by_rater, pause)).select("user_id", "_part", F.max("_opens").over(by_rater).alias("started_at"))
+    totals = (F.max("ended_at").alias("ended_at"), F.sum("rating_count").alias("rating_count"))
+    joined = parts.join(starts, ["user_id", "_part"]).groupBy("user_id", "started_at", "movie_id").agg(*totals)
+    return within_a_day.union(joined.groupBy("user_id", "started_at").agg(*totals, F.count("movie_id").alias("movie_count")))
+
+
+def _opens(begin: str, end: str, order: WindowSpec, pause: int) -> Column:
+    """``begin`` where it comes more than ``pause`` seconds after the ``end`` of the row before it, otherwise null."""
+    before = F.lag(end).over(order)
+    return F.when(before.isNull() | (F.col(begin) - before > pause), F.col(begin))
 
 
 def rating_bursts(ratings: DataFrame, penalty: float = 20.0) -> DataFrame:
