order_patterns: group orders in tasks of bounded size

Symptom: On 70.35 million orders (a copy of the table with shifted games, 6 local cores, 4 GB) the job spilled 2770 MB to disk.
Evidence: Each task that read the table sorted all of its rows to build a set of order kinds per turn before the shuffle, which hardly made them fewer, and the sets were then sorted again in a fixed number of tasks.
Fix: Orders are dealt by unit to tasks of about half a million rows and sorted once there; repeated orders are dropped while the sorted rows are read.
Effect: at 1 GB of input CPU 968 -> 799 s, shuffle 3.28 -> 1.11 GB, spill 1.46 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 4568 -> 3396 s, shuffle 20.50 -> 6.81 GB, spill 9.29 -> 0.00 GB, read 1.88 -> 1.89 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 336 -> 604 MB; with hot keys, at 1 GB of input CPU 980 -> 713 s, shuffle 3.34 -> 1.15 GB, spill 1.53 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.spelling import normalized
 from tallyframe.functions.text import decimal_value, parse_once
+from tallyframe.operators.dealing import dealt
 from tallyframe.session import checkpointed
 
 # Turns before a move in which preparing orders are looked for; also the longest pattern.
@@ -91,24 +92,23 @@ def order_patterns(orders: DataFrame) -> DataFrame:
     decimal integer are left out.
     """
     unit = ["game_id", "unit_id"]
-    kind = F.col("unit_order")
-    turns = parse_once(orders.select(
+    rows = parse_once(orders.select(
         decimal_value(normalized(F.col("game_id"))).alias("game_id"), normalized(F.col("unit_id")).alias("unit_id"),
-        decimal_value(normalized(F.col("turn_num"))).alias("turn_num"), normalized(kind).alias("unit_order"),
-        (normalized(F.col("success")) == "1").alias("ok"),
-    )).where("game_id is not null and turn_num is not null").groupBy(*unit, "turn_num").agg(
-        F.collect_set("unit_order").alias("kinds"), F.max(kind == "move").alias("moved"),
-        F.max((kind == "move") & F.coalesce("ok", F.lit(False))).alias("succeeded"))
-    # One row per turn of a unit, so a window holds as many rows as a game has turns.
+        decimal_value(normalized(F.col("turn_num"))).alias("turn_num"), normalized(F.col("unit_order")).alias("unit_order"),
+        F.coalesce(normalized(F.col("success")) == "1", F.lit(False)).alias("succeeded"),
+    )).where("game_id is not null and turn_num is not null and unit_order is not null")
+    # All orders of a unit meet in one task and are sorted once: by turn, then kind, successful ones first.
+    same = Window.partitionBy(*unit, "turn_num", "unit_order").orderBy(F.desc("succeeded"))
+    kinds = dealt(rows, orders.count(), *unit).withColumn("_repeat", F.row_number().over(same)).where("_repeat = 1")
     before = Window.partitionBy(*unit).orderBy("turn_num").rangeBetween(-TURNS_BEFORE, -1)
-    moves = turns.select("moved", "succeeded", "turn_num", F.collect_list(F.struct("turn_num", "kinds")).over(before).alias("earlier"))
+    moves = kinds.select("unit_order", "succeeded", "turn_num", F.collect_list(F.struct("turn_num", "unit_order")).over(before).alias("earlier"))
 
     def kinds_of(back: int) -> Column:
         """The kinds of orders so many turns ago, and null for leaving the turn out."""
-        turn = F.filter("earlier", lambda t: t["turn_num"] == F.col("turn_num") - back)
-        return F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.get(turn, F.lit(0))["kinds"], F.array().cast("array<string>")))
+        turn = F.filter("earlier", lambda order: order["turn_num"] == F.col("turn_num") - back)
+        return F.concat(F.array(F.lit(None).cast("string")), turn["unit_order"])
 
-    patterns = moves.where("moved").select("succeeded", *[kinds_of(back).alias(f"back_{back}") for back in range(1, TURNS_BEFORE + 1)])
+    patterns = moves.where("unit_order = 'move'").select("succeeded", *[kinds_of(back).alias(f"back_{back}") for back in range(1, TURNS_BEFORE + 1)])
     sequences = F.array(F.array().cast("array<string>"))
     for back in range(TURNS_BEFORE, 0, -1):
         sequences = _extended(sequences, F.col(f"back_{back}"))

@@ -89,6 +89,14 @@ def test_patterns_of_one_unit(spark):
     assert got == {(): (2, 1), ("hold",): (2, 1), ("support",): (1, 1), ("move",): (1, 1), ("hold", "support"): (1, 1), ("hold", "move"): (1, 1)}
 
 
+def test_repeats_and_nulls_do_not_change_patterns(spark):
+    rows = [("7", None, "HOLD", "a", "b", None, "1"), ("7", None, "MOVE", "a", "b", None, "2"), ("7", None, '" move"', "a", "b", "1", "2"),
+            ("7", None, "MOVE", "a", "b", "0", "3")]
+    odd = [("7", None, None, "a", "b", "1", "2"), (None, None, "HOLD", "a", "b", "1", "2"), ("7", None, "HOLD", "a", "b", "1", None)]
+    got = {tuple(r.pattern): (r.moves, r.succeeded, r.success_rate) for r in order_patterns(game_orders(spark, rows * 3 + odd)).collect()}
+    assert got == {(): (2, 1, 0.5), ("hold",): (2, 1, 0.5), ("move",): (1, 0, 0.0), ("hold", "move"): (1, 0, 0.0)}
+
+
 def test_empty_orders(spark):
     empty = game_orders(spark, [("1", "1", "HOLD", "a", "", "1", "1")])
     assert province_distances(empty).count() == province_strength(empty).count() == order_patterns(empty).count() == 0
