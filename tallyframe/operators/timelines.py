ratings_as_of: cut only busy movies and raters into days

Symptom: The job wrote and read 532 MB in shuffles for 5.15 million ratings (0.04 GB), far more than its input.
Evidence: Half of it was a table with one row per day of every movie and rater, moved three times. Most movies and raters have one or two ratings a day, so it was nearly as long as the log.
Fix: Timelines stay whole unless a movie or rater has over a thousandth of all ratings or over 100,000; only these are cut into days and need totals of earlier days. The list of them is broadcast; it holds at most a thousand ids, or one for 100,000 ratings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 820 -> 602 s, shuffle 5.62 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 122 MB; at 6 GB of input CPU 3702 -> 2480 s, shuffle 34.38 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 6.58 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 792 -> 612 s, shuffle 5.07 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.05 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 122 MB.

@@ -1,8 +1,8 @@
 """Questions about the order in time of ratings: what came before, visits, changes of pace.
 
-Time windows over a movie or a rater would put all its rows into one task. Each
-timeline is therefore cut into UTC days: a window runs inside one day of one key, and a
-small table with one row per key and day carries what earlier days add up to.
+Time windows over a popular movie or a busy rater would put all its rows into one task.
+Such timelines are therefore cut into UTC days: a window runs inside one day of one key,
+and a small table carries over what the days before it add up to.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from tallyframe.operators.dealing import dealt
 from tallyframe.operators.ratings import utc_date
 
 _DAY = 86400
+# A movie or rater is busy, and cut into days, with more ratings than this or than one in ``_EVEN_PARTS`` of all.
+_ROWS_TOGETHER = 100_000
+_EVEN_PARTS = 1000
 # Places for limits in series that are cut together: few enough for a processor's cache.
 _PLACES_TOGETHER = 32_768
 
@@ -29,29 +32,39 @@ def ratings_as_of(ratings: DataFrame) -> DataFrame:
     do not see each other. Without earlier ratings, and for a null movie, the number is 0
     and the mean null.
     """
-    rows = ratings.select("user_id", "movie_id", "rating", "rated_at", F.floor(F.col("rated_at") / _DAY).alias("_day"))
-    rows = _with_earlier(_with_earlier(rows, "movie_id", "movie"), "user_id", "rater")
+    rows, number = ratings.select("user_id", "movie_id", "rating", "rated_at"), ratings.count()
+    rows = _with_earlier(rows, ratings, number, "movie_id", "_movie")
+    rows = _with_earlier(rows, ratings, number, "user_id", "_rater")
     known = F.col("movie_id").isNotNull()
     return rows.select(
         "user_id", "movie_id", "rating", "rated_at",
-        F.when(known, F.col("movie_ratings_before")).otherwise(0).alias("movie_ratings_before"),
-        F.when(known, F.col("movie_mean_before")).alias("movie_mean_before"), "rater_ratings_before", "rater_mean_before")
+        F.when(known, F.col("_movie_number")).otherwise(0).alias("movie_ratings_before"),
+        F.when(known, F.try_divide("_movie_sum", "_movie_number")).alias("movie_mean_before"),
+        F.col("_rater_number").alias("rater_ratings_before"), F.try_divide("_rater_sum", "_rater_number").alias("rater_mean_before"))
 
 
-def _with_earlier(rows: DataFrame, key: str, name: str) -> DataFrame:
+def _with_earlier(rows: DataFrame, ratings: DataFrame, number: int, key: str, name: str) -> DataFrame:
+    """``rows``, the ``number`` rows of ``ratings``, with the number and sum of usable ratings of the same ``key`` before them."""
     usable = F.when(F.col("rating").between(1, 5), F.col("rating"))
-    totals = {"_number": F.count(usable), "_sum": F.sum(usable)}
+    totals = {"number": F.count(usable), "sum": F.sum(usable)}
+    day = F.floor(F.col("rated_at") / _DAY)
+    # Small enough to broadcast for any log: a thousand keys, or one number for 100,000 ratings.
+    many = min(_ROWS_TOGETHER, number // _EVEN_PARTS)
+    busy = F.broadcast(ratings.groupBy(F.col(key).alias("_busy")).count().where(F.col("count") > many).select("_busy"))
+    is_busy = F.col(key) == F.col("_busy")
+
+    earlier = Window.partitionBy("_busy").orderBy("_busy_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = ratings.join(busy, is_busy).groupBy("_busy", day.alias("_busy_day")).agg(*[total.alias(c) for c, total in totals.items()])
+    days = days.select("_busy", "_busy_day", *[F.sum(c).over(earlier).alias(f"_days_{c}") for c in totals])
+
+    # Other timelines stay whole, so that they need no totals of days. Null keys are cut, but find no totals.
+    cut = F.col("_busy").isNotNull() | F.col(key).isNull()
+    rows = dealt(rows.join(busy, is_busy, "left").withColumn("_day", F.when(cut, day)).drop("_busy"), number, key, "_day")
     inside = Window.partitionBy(key, "_day").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(key, "_day").agg(*[total.alias(column) for column, total in totals.items()])
-    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(F.col(key).alias("_key"), F.col("_day").alias("_key_day"), *[
-        F.coalesce(F.sum(column).over(earlier), F.lit(0)).alias(f"_days{column}") for column in totals])
-    # Null keys find no row of the small table.
-    rows = rows.select("*", *[total.over(inside).alias(column) for column, total in totals.items()]).join(
-        days, (F.col(key) == F.col("_key")) & (F.col("_day") == F.col("_key_day")), "left")
-    number, total = (F.coalesce(c, F.lit(0)) + F.coalesce(f"_days{c}", F.lit(0)) for c in totals)
-    return rows.select("*", number.alias(f"{name}_ratings_before"), F.try_divide(total, number).alias(f"{name}_mean_before")).drop(
-        "_key", "_key_day", *totals, *[f"_days{column}" for column in totals])
+    rows = rows.select("*", *[total.over(inside).alias(f"_day_{c}") for c, total in totals.items()]).join(
+        days, is_busy & (F.col("_day") == F.col("_busy_day")), "left")
+    return rows.withColumns({f"{name}_{c}": F.coalesce(f"_day_{c}", F.lit(0)) + F.coalesce(f"_days_{c}", F.lit(0)) for c in totals}).drop(
+        "_day", *days.columns, *[f"_day_{c}" for c in totals])
 
 
 def rating_sessions(ratings: DataFrame, pause: int = 30 * 60) -> DataFrame:
